@@ -195,3 +195,90 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("price").alias("new_price"),
         pct.alias("pct_change"),
     )
+
+
+def _cols(prefix: str = "", cols=PRODUCT_COLUMNS) -> str:
+    return ", ".join(f"{prefix}{c}" for c in cols)
+
+
+_ALL_LOG_COLUMNS = (*PRODUCT_COLUMNS, *AUDIT_COLUMNS, "pt")
+_DESC_ROW = ", ".join(f"{c} DESC NULLS LAST" for c in _ALL_LOG_COLUMNS)
+_ASC_ROW = ", ".join(f"{c} ASC NULLS FIRST" for c in _ALL_LOG_COLUMNS)
+
+LATEST_PRODUCT_VERSIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+           ORDER BY last_modified DESC NULLS LAST, hive_create_at DESC NULLS LAST, {_DESC_ROW}) AS rn
+  FROM ods_product_log WHERE product_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+DUPLICATE_VERSIONS_SQL = f"""
+SELECT pt, product_id, last_modified, count(*) AS n_copies, count(DISTINCT hive_create_at) AS n_runs,
+       min(hive_create_at) AS first_load, max(hive_create_at) AS last_load
+FROM ods_product_log GROUP BY pt, {_cols()} HAVING count(*) >= 2
+"""
+
+RAW_PARTITION_DEDUPE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY pt, {_cols()}
+           ORDER BY hive_create_at NULLS FIRST, hive_create_by NULLS FIRST, hive_update_at NULLS FIRST,
+                    hive_update_by NULLS FIRST, batch_id NULLS FIRST) AS rn
+  FROM ods_product_log) t
+WHERE rn = 1
+"""
+
+PARTITION_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT pt, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    f"count(DISTINCT {c}) AS n_distinct FROM ods_product_log GROUP BY pt"
+    for c in PRODUCT_COLUMNS
+)
+
+
+def _state_sql(as_of: str) -> str:
+    return (
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product_id "
+        f"ORDER BY last_modified DESC NULLS LAST, hive_create_at DESC NULLS LAST, {_DESC_ROW}) AS rn "
+        f"FROM ods_product_log WHERE product_id IS NOT NULL AND pt <= '{as_of}') t WHERE rn = 1"
+    )
+
+
+_CHANGED_LIST = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in PRODUCT_COLUMNS)
+PRODUCT_STATE_DIFF_SQL = f"""
+WITH a AS ({_state_sql('20240114')}), b AS ({_state_sql('20240115')}),
+d AS (
+  SELECT b.product_id, a.product_id IS NULL AS added,
+         list_filter([{_CHANGED_LIST}], lambda x: x IS NOT NULL) AS changed
+  FROM b LEFT JOIN a ON a.product_id = b.product_id)
+SELECT product_id, CASE WHEN added THEN 'added' ELSE 'changed' END AS change,
+       CASE WHEN added THEN []::VARCHAR[] ELSE changed END AS changed_columns
+FROM d WHERE added OR len(changed) > 0
+"""
+
+_TIMED_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN last_modified > 100000000000 THEN last_modified // 1000 ELSE last_modified END AS t
+  FROM ods_product_log WHERE {{where}}),
+o AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY t, hive_create_at NULLS FIRST, {_ASC_ROW}) AS rn
+      FROM t)
+"""
+_TRACKED_DIFF = " OR ".join(f"p_{c} IS DISTINCT FROM {c}" for c in TRACKED_COLUMNS)
+_TRACKED_LAGS = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in TRACKED_COLUMNS)
+PRODUCT_HISTORY_SQL = _TIMED_SQL.format(where="product_id IS NOT NULL AND last_modified IS NOT NULL") + f"""
+, m AS (SELECT *, {_TRACKED_LAGS}, rn = 1 AS first_row FROM o WINDOW w AS (PARTITION BY product_id ORDER BY rn)),
+s AS (SELECT * FROM m WHERE first_row OR {_TRACKED_DIFF})
+SELECT product_id, {', '.join(TRACKED_COLUMNS)}, make_timestamp(t * 1000000) AS valid_from,
+       lead(make_timestamp(t * 1000000)) OVER (PARTITION BY product_id ORDER BY rn) AS valid_to,
+       lead(t) OVER (PARTITION BY product_id ORDER BY rn) IS NULL AS is_current
+FROM s
+"""
+
+PRICE_CHANGES_SQL = _TIMED_SQL.format(
+    where="product_id IS NOT NULL AND price IS NOT NULL AND last_modified IS NOT NULL"
+) + """
+, p AS (SELECT product_id, t, price, lag(price) OVER (PARTITION BY product_id ORDER BY rn) AS old_price FROM o)
+SELECT product_id, make_timestamp(t * 1000000) AS changed_at, old_price, price AS new_price,
+       CASE WHEN old_price <> 0 THEN (CAST(price AS DOUBLE) - CAST(old_price AS DOUBLE))
+                                     / CAST(old_price AS DOUBLE) * 100.0 END AS pct_change
+FROM p WHERE old_price IS NOT NULL AND old_price <> price
+"""
