@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybatch.functions.dates import epoch_to_timestamp
+from daybatch.functions.dates import epoch_to_timestamp, iso_date
 from daybatch.functions.text import strip_ws
 
 AUDIT_COLUMNS = ("hive_create_at", "hive_create_by", "hive_update_at", "hive_update_by", "batch_id")
@@ -76,8 +76,9 @@ def convert(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Convert a column to ``target``; values that cannot convert become NULL.
 
     Text to integer accepts an optional sign and ASCII digits with white space
-    around; integers to timestamp read epoch seconds; decimals round half away
-    from zero; out-of-range values give NULL.
+    around; text to date accepts only ``yyyy-MM-dd``; integers to timestamp
+    read epoch seconds; decimals round half away from zero; out-of-range
+    values give NULL.
     """
     if source == target:
         return c
@@ -86,6 +87,8 @@ def convert(c: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast(target))
     if isinstance(source, _INTEGRAL) and isinstance(target, T.TimestampType):
         return epoch_to_timestamp(c)
+    if isinstance(source, T.StringType) and isinstance(target, T.DateType):
+        return iso_date(c)
     return c.try_cast(target)
 
 
