@@ -177,3 +177,55 @@ FROM (SELECT product_id, CAST(sum(amount) AS DECIMAL(30,3)) AS revenue, sum(quan
       FROM live GROUP BY product_id) t
 ORDER BY revenue DESC NULLS LAST, product_id LIMIT 10
 """
+
+
+def order_lines_product_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line with the product version in force when its order was created."""
+    from daybatch.jobs.product_log import VERSION_ORDER
+    from daybatch.operators.asof import asof_latest
+    from daybatch.operators.versions import version_struct
+
+    lines = read_table(spark, data_dir, "oms_order_lines").select("line_id", "order_id", "product_id",
+                                                                   F.col("price").alias("line_price"))
+    orders = read_table(spark, data_dir, "oms_orders").select("order_id", "createtime")
+    known = lines.join(orders, "order_id")
+    log = read_table(spark, data_dir, "ods_product_log")
+    version = version_struct(log.columns, VERSION_ORDER)
+    matched = asof_latest(known, log, "line_id", ["product_id"], "createtime", "last_modified", version, match_name="v")
+    vprice = F.col("v.price")
+    return matched.select(
+        "line_id",
+        "product_id",
+        "createtime",
+        F.col("v.last_modified").alias("version_last_modified"),
+        vprice.alias("version_price"),
+        "line_price",
+        F.when(vprice.isNotNull() & F.col("line_price").isNotNull(), vprice != F.col("line_price")).alias("price_differs"),
+    )
+
+
+ORDER_LINES_PRODUCT_ASOF_SQL = """
+WITH l AS (SELECT l.line_id, l.product_id, l.price AS line_price, o.createtime
+           FROM oms_order_lines l JOIN oms_orders o ON l.order_id = o.order_id),
+v AS (SELECT l.line_id, p.last_modified, p.price,
+             row_number() OVER (PARTITION BY l.line_id ORDER BY p.last_modified DESC, p.hive_create_at DESC NULLS LAST,
+               p.product_id DESC NULLS LAST, p.goods_id DESC NULLS LAST, p.title DESC NULLS LAST, p.bn DESC NULLS LAST,
+               p.name DESC NULLS LAST, p.spec_info DESC NULLS LAST, p.store DESC NULLS LAST,
+               p.store_freeze DESC NULLS LAST, p.price DESC NULLS LAST, p.cost DESC NULLS LAST,
+               p.mktprice DESC NULLS LAST, p.weight DESC NULLS LAST, p.barcode DESC NULLS LAST, p.unit DESC NULLS LAST,
+               p.spec_desc DESC NULLS LAST, p.uptime DESC NULLS LAST, p.disabled DESC NULLS LAST,
+               p.marketable DESC NULLS LAST, p.sku_property DESC NULLS LAST, p.alert_store DESC NULLS LAST,
+               p.limit_day DESC NULLS LAST, p.real_store_lastmodify DESC NULLS LAST,
+               p.max_store_lastmodify DESC NULLS LAST, p.taobao_sku_id DESC NULLS LAST, p.picurl DESC NULLS LAST,
+               p.visibility DESC NULLS LAST, p.type DESC NULLS LAST, p.brand_id DESC NULLS LAST,
+               p.sync_ftp DESC NULLS LAST, p.ftp_file DESC NULLS LAST, p.is_regional_sales DESC NULLS LAST,
+               p.regional_sales_lastmodify DESC NULLS LAST, p.is_omni_commerce DESC NULLS LAST,
+               p.omni_commerce_lastmodify DESC NULLS LAST, p.itemstore_banding_lastmodify DESC NULLS LAST,
+               p.full_region DESC NULLS LAST, p.hive_create_by DESC NULLS LAST, p.hive_update_at DESC NULLS LAST,
+               p.hive_update_by DESC NULLS LAST, p.batch_id DESC NULLS LAST, p.pt DESC NULLS LAST) AS rn
+      FROM l JOIN ods_product_log p ON p.product_id = l.product_id AND p.last_modified <= l.createtime)
+SELECT l.line_id, l.product_id, l.createtime, v.last_modified AS version_last_modified, v.price AS version_price,
+       l.line_price, CASE WHEN v.price IS NOT NULL AND l.line_price IS NOT NULL THEN v.price <> l.line_price END
+         AS price_differs
+FROM l LEFT JOIN v ON v.line_id = l.line_id AND v.rn = 1
+"""

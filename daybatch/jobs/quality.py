@@ -264,3 +264,38 @@ SELECT pt, product_id, last_modified, business_date,
        END AS days_late
 FROM b WHERE business_date IS NULL OR business_date <> pt
 """
+
+
+def product_barcode_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products linked directly or through others by a shared barcode or product code."""
+    from daybatch.operators.graph import connected_components
+
+    products = read_table(spark, data_dir, "oms_products")
+    links = products.select(
+        "product_id",
+        F.explode(
+            F.array(
+                F.concat(F.lit("barcode:"), F.nullif(barcode_key("barcode"), F.lit(""))),
+                F.concat(F.lit("bn:"), F.nullif(code_key("bn"), F.lit(""))),
+            )
+        ).alias("value"),
+    ).where(F.col("value").isNotNull())
+    comps = connected_components(products.select("product_id"), links, "product_id", "value")
+    sizes = comps.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    return comps.join(sizes, "component").select(
+        "product_id", F.col("component").alias("cluster_id"), "cluster_size"
+    )
+
+
+PRODUCT_BARCODE_CLUSTERS_SQL = r"""
+WITH RECURSIVE k AS (
+  SELECT product_id, 'barcode:' || nullif(regexp_replace(barcode, '\s', '', 'g'), '') AS v FROM oms_products
+  UNION ALL
+  SELECT product_id, 'bn:' || nullif(upper(regexp_replace(bn, '^\s+|\s+$', '', 'g')), '') FROM oms_products),
+e AS (SELECT DISTINCT a.product_id AS a, b.product_id AS b FROM k a JOIN k b ON a.v = b.v
+      WHERE a.v IS NOT NULL AND a.product_id <> b.product_id),
+r(p, l) AS (SELECT product_id, product_id FROM oms_products
+            UNION SELECT e.b, r.l FROM r JOIN e ON r.p = e.a),
+c AS (SELECT p AS product_id, min(l) AS cluster_id FROM r GROUP BY p)
+SELECT product_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""
