@@ -170,7 +170,10 @@ def validate_mapping_specs(specs: DataFrame) -> DataFrame:
     lowered = F.transform(entries, lambda e: F.lower(e["target_name"]))
     duplicate = F.size(F.array_distinct(lowered)) < F.size(lowered)
     missing_flag = F.exists(entries, lambda e: e["is_primary"].isNull())
-    is_primary = lambda e: F.coalesce(F.lower(e["is_primary"]) == "true", F.lit(False))
+
+    def is_primary(e: Column) -> Column:
+        return F.coalesce(F.lower(e["is_primary"]) == "true", F.lit(False))
+
     no_key = ~F.exists(entries, is_primary)
     reason = (
         F.when(~F.col("ok"), "bad_json")
