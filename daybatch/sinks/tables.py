@@ -264,14 +264,14 @@ def compact_partitions(spark: SparkSession, name: str, target_bytes: int = SMALL
     before = {pt: s[0] for pt, s in stats.items()}
     if not chosen:
         return CompactionReport(before, dict(before))
-    data = spark.table(name).where(F.col(ref.pt_key).isin(list(chosen)))
-    buckets = F.lit(1)
-    for pt, k in chosen.items():
-        buckets = F.when(F.col(ref.pt_key) == pt, F.lit(k)).otherwise(buckets)
-    cols = [c for c in data.columns]
-    spread = data.withColumn("__b", F.pmod(F.xxhash64(*[F.col(quote_ident(c)) for c in cols]), buckets))
+    # One row per chosen partition: bounded by the table's partition count, so the
+    # planner may broadcast it after measuring.
+    targets = spark.createDataFrame([(pt, k) for pt, k in chosen.items()], f"{ref.pt_key} string, __k int")
+    data = spark.table(name).where(F.col(ref.pt_key).isin(list(chosen))).join(targets, ref.pt_key)
+    cols = [c for c in data.columns if c != "__k"]
+    spread = data.withColumn("__b", F.pmod(F.xxhash64(*[F.col(quote_ident(c)) for c in cols]), F.col("__k")))
     total = sum(chosen.values())
-    rewritten = spread.repartition(total, F.col(ref.pt_key), F.col("__b")).drop("__b")
+    rewritten = spread.repartition(total, F.col(ref.pt_key), F.col("__b")).drop("__b", "__k")
     write_partitions(rewritten, ref, batch_dates=list(chosen), rebalance=False)
     after_rows = partition_inventory(spark, name, target_bytes).collect()
     return CompactionReport(before, {r["pt"]: r["n_files"] for r in after_rows})
