@@ -1,12 +1,15 @@
-"""Connected components of entities linked by shared attribute values.
-
-Entities and attribute values form a bipartite graph.  Labels start as each
-entity's own id; every round, each value takes the least label of its
-entities and each entity the least label of its values.  Both steps are
-aggregations that combine map-side, so a value shared by a huge number of
-entities never gathers them in one task, and no pairs of entities are formed.
-Rounds repeat until no label changes (at most the graph's diameter), cutting
-lineage with reliable checkpoints in the cluster's checkpoint folder.
+"""Connected components in few rounds, also on long chains.
+
+Two steps alternate.  In the large-star step every node hands its larger
+neighbours over to the least node it knows; in the small-star step it does so
+with the smaller ones.  Both keep the components and shorten paths, so the
+number of rounds grows with the logarithm of a chain's length.  Rounds go on
+until no edge changes: then every node hangs directly on the least of its
+component.
+
+The least neighbour is an aggregation that combines map-side, so a node with a
+huge number of neighbours never gathers them in one task, and no pairs of nodes
+are formed.  Each round ends in a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -16,8 +19,33 @@ from pyspark.sql import functions as F
 
 from daybatch.session import reliable_checkpoint
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
+
+def _towards_least(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge with the least node around its first end."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
+    return both.join(least, "u")
+
+
+def component_edges(edges: DataFrame) -> DataFrame:
+    """Stars ``(u, v)``: each node ``u`` of the undirected graph and the least node ``v`` of its component.
+
+    ``edges`` has columns ``u`` and ``v`` of one type without NULLs.  The least
+    node of a component has no row of its own.
+    """
+    stars = reliable_checkpoint(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    while True:
+        large = _towards_least(stars).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        down = large.groupBy("u").agg(F.min("v").alias("least"))
+        lower = large.join(down, "u")
+        small = lower.select(F.col("v").alias("u"), F.col("least").alias("v")).unionByName(
+            down.select("u", F.col("least").alias("v"))
+        )
+        after = reliable_checkpoint(small.where("u <> v").distinct())
+        same = after.count() == stars.count() and after.join(stars, ["u", "v"], "left_anti").limit(1).count() == 0
+        stars = after
+        if same:
+            return stars
 
 
 def connected_components(entities: DataFrame, links: DataFrame, entity: str, value: str) -> DataFrame:
@@ -25,23 +53,13 @@ def connected_components(entities: DataFrame, links: DataFrame, entity: str, val
     the least entity id linked to it directly or through others.
 
     ``entities`` holds one row per entity id in column ``entity``; ``links``
-    holds ``(entity, value)`` pairs, NULL values already removed.
+    holds ``(entity, value)`` pairs, NULL values already removed.  Entities that
+    share a value hang on the least of them, so a value makes no pairs.
     """
-    edges = reliable_checkpoint(links.select(F.col(entity).alias("e"), F.col(value).alias("v")).distinct())
-    labels = reliable_checkpoint(entities.select(F.col(entity).alias("e"), F.col(entity).alias("label")).distinct())
-    for round_no in range(1, MAX_ROUNDS + 1):
-        value_label = edges.join(labels, "e").groupBy("v").agg(F.min("label").alias("vl"))
-        offered = edges.join(value_label, "v").groupBy("e").agg(F.min("vl").alias("offer"))
-        updated = labels.join(offered, "e", "left").select(
-            "e",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("e", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
+    pairs = links.select(F.col(entity).alias("u"), F.col(value).alias("shared"))
+    least = pairs.groupBy("shared").agg(F.min("u").alias("v"))
+    stars = component_edges(pairs.join(least, "shared").select("u", "v"))
+    known = stars.select(F.col("u").alias(entity), F.col("v").alias("component"))
+    return entities.select(entity).distinct().join(known, entity, "left").select(
+        entity, F.coalesce("component", entity).alias("component")
+    )
