@@ -111,7 +111,6 @@ def runs_of(part: Symbols, measure: Measure) -> tuple[np.ndarray, np.ndarray, np
     again = np.zeros(len(least), bool)
     again[1:] = same[1:] & ((grams[width : width + len(least) - 1] == least[1:]) | (grams[: len(least) - 1] == least[1:]))
     loops = np.logical_or.reduceat(again, starts)
-    stops = np.append(starts[1:], len(least))
     last = np.flatnonzero(inside & ~np.append(same[1:], False))
     stops = last + 1
     row = part.row_of(starts)
@@ -150,11 +149,18 @@ def spans(at: np.ndarray, n: np.ndarray) -> bytes:
     if len(at):
         first = np.flatnonzero(head)
         out["at"], out["n"] = at[first], end[np.append(first[1:], len(at)) - 1] - at[first]
-    return out.tobytes()
+    return pack(out)
+
+
+def pack(records: np.ndarray) -> bytes:
+    """Records byte by byte of their fields, so that the many equal bytes lie together and compress."""
+    return np.ascontiguousarray(records.view(np.uint8).reshape(len(records), records.itemsize).T).tobytes()
 
 
 def unpack(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype), *[np.frombuffer(b.as_py(), dtype) for b in column if b.is_valid]])
+    """The records of all packed values of a column, one after another."""
+    raw = [np.frombuffer(b.as_py(), np.uint8).reshape(dtype.itemsize, -1).T for b in column if b.is_valid]
+    return np.concatenate([np.empty((0, dtype.itemsize), np.uint8), *raw]).view(dtype).ravel()
 
 
 def by_part(keys: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
@@ -193,7 +199,7 @@ def find_runs(dealt: DataFrame, measure: Measure, blocks: int) -> DataFrame:
         copied = settle(runs["code"], runs["doc"], runs["at"], rows if measure.own else None)
         out = [(number % blocks, number, None, spans(runs["at"][copied], runs["n"][copied]))]
         keys, runs = keys[~copied], runs[~copied]
-        out += [(part, number, runs[some].tobytes(), None) for part, some in by_part(keys, blocks)]
+        out += [(part, number, pack(runs[some]), None) for part, some in by_part(keys, blocks)]
         return table(out, [("part", pa.int32()), ("block", pa.int32()), ("runs", pa.binary()), ("copied", pa.binary())])
 
     def compare(part: pa.Table) -> pa.Table:
@@ -216,7 +222,7 @@ def find_runs(dealt: DataFrame, measure: Measure, blocks: int) -> DataFrame:
             at = np.flatnonzero(which)
             for number, some in by_part(block[at].astype(np.uint64), blocks):
                 row = [number, None, None]
-                row[place] = _plain(runs["at"][at[some]], runs["n"][at[some]])
+                row[place] = plain_spans(runs["at"][at[some]], runs["n"][at[some]])
                 out.append(tuple(row))
         return table(out, [("block", pa.int32()), ("copied", pa.binary()), ("open", pa.binary())])
 
@@ -224,10 +230,10 @@ def find_runs(dealt: DataFrame, measure: Measure, blocks: int) -> DataFrame:
     return sent.groupBy("part").applyInArrow(compare, FOUND)
 
 
-def _plain(at: np.ndarray, n: np.ndarray) -> bytes:
+def plain_spans(at: np.ndarray, n: np.ndarray) -> bytes:
     out = np.empty(len(at), SPAN)
     out["at"], out["n"] = at, n
-    return out.tobytes()
+    return pack(out)
 
 
 def table(rows: list[tuple], fields: list[tuple[str, pa.DataType]]) -> pa.Table:

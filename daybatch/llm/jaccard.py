@@ -11,8 +11,8 @@ similarity reaches the threshold.
    extend their prefix by one and index their frequent shingles in pairs, as
    similar sets have two in common there; rare shingles are indexed alone.
 3. Candidates are verified on the whole sets.  First every document meets only
-   two others under each key.  What that links forms components, and then only
-   documents of different components still meet.
+   the most typical one under a few keys.  What that links forms components, and
+   then only documents of different components still meet.
 
 Equal sets count as one throughout, and no pairs are formed within a component.
 """
@@ -33,7 +33,8 @@ from daybatch.session import reliable_checkpoint
 
 FREQUENT_BLOCKS = 8  # a shingle that more blocks of documents have is frequent
 SMALL_SET = 40
-ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("n", "<i4"), ("group", "<i8")])
+FIRST_KEYS = 4  # shingles of each kind, rare and frequent, that bring sets together in the first round
+ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("n", "<i4"), ("group", "<i8"), ("odd", "<i4")])
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,15 +86,14 @@ def _index(shared: np.ndarray, rare: int, n: int, percent: int) -> np.ndarray:
 
 
 def _candidates(entries: np.ndarray, percent: int, known: bool) -> np.ndarray:
-    """Pairs of ids under one key: two partners each, or, with groups known, all of different groups."""
-    entries = entries[np.lexsort((entries["id"], entries["n"], entries["key"]))]
+    """Pairs of ids under one key: all with the most typical one, or, with groups known, those of different groups."""
+    entries = entries[np.lexsort((entries["id"], entries["n" if known else "odd"], entries["key"]))]
     head = np.append(True, entries["key"][1:] != entries["key"][:-1])[: len(entries)]
     starts = np.flatnonzero(head)
     if not known:
         at = np.flatnonzero(~head)
-        first = starts[np.cumsum(head) - 1][at]
-        pairs = np.column_stack([np.concatenate([entries["id"][at - 1], entries["id"][first]]), np.tile(entries["id"][at], 2)])
-        return np.unique(pairs, axis=0)
+        centre = starts[np.cumsum(head) - 1][at]
+        return np.unique(np.column_stack([entries["id"][centre], entries["id"][at]]), axis=0)
     group, mixed = entries["group"], []
     differs = np.append(False, (group[1:] != group[:-1]) & ~head[1:])[: len(entries)]
     stops = np.append(starts[1:], len(entries))
@@ -115,18 +115,22 @@ def _links(sets: DataFrame, groups: DataFrame | None, percent: int, parts: int)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [
-                _index(np.frombuffer(s.as_py(), np.uint64), r.as_py(), n.as_py(), percent)
-                for s, r, n in zip(batch.column("shared"), batch.column("rare"), batch.column("n"), strict=True)
-            ]
+            keys = []
+            for s, r, n in zip(*(batch.column(c).to_pylist() for c in ("shared", "rare", "n")), strict=True):
+                shared = np.frombuffer(s, np.uint64)
+                first = np.concatenate([shared[:r][:FIRST_KEYS], shared[r:][:FIRST_KEYS]])
+                keys.append(_index(shared, r, n, percent) if known else first)
             if keys:
                 row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
                 entries = np.empty(len(row), ENTRY)
                 entries["key"], entries["n"] = np.concatenate(keys), batch.column("n").to_numpy()[row]
+                # an original is made of shingles that its copies repeat; a copy also has some of its own
+                often = pc.binary_length(batch.column("shared")).to_numpy() // 8 - batch.column("rare").to_numpy()
+                entries["odd"] = (batch.column("n").to_numpy() - often)[row]
                 entries["id"], entries["group"] = (batch.column(c).to_numpy()[row] for c in ("code", "grp"))
                 cut = copies.by_part(entries["key"], parts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p for p, _ in cut], pa.int32()), pa.array([entries[s].tobytes() for _, s in cut], pa.binary())],
+                    [pa.array([p for p, _ in cut], pa.int32()), pa.array([copies.pack(entries[s]) for _, s in cut], pa.binary())],
                     names=["part", "entries"],
                 )
 
@@ -168,7 +172,7 @@ def near_duplicates(documents: DataFrame, carry: list[str], shingle: int = 5, pe
     def send(block: pa.Table) -> pa.Table:
         number = block.column("block")[0].as_py()
         tokens = np.unique(_block_sets(block, shingle)[1])
-        out = [(p, number, (tokens[s] >> np.uint64(32)).astype("<u4").tobytes()) for p, s in copies.by_part(tokens, blocks)]
+        out = [(p, number, copies.pack((tokens[s] >> np.uint64(32)).astype("<u4"))) for p, s in copies.by_part(tokens, blocks)]
         return copies.table(out, [("part", pa.int32()), ("block", pa.int32()), ("tokens", pa.binary())])
 
     def count(part: pa.Table) -> pa.Table:

@@ -78,7 +78,7 @@ def remove_repeats(documents: DataFrame, carry: list[str], window: int = 13) ->
             leaves["code"] = texts.Sequence(part.values).spans(at, at + window)
             leaves["doc"], leaves["block"], leaves["at"] = part.docs[part.row_of(at)], number, part.base + at
             for group, some in copies.by_part(_prefixes(leaves["words"].astype(np.uint32)), blocks):
-                out.append((group, number, None, leaves[some].tobytes()))
+                out.append((group, number, None, copies.pack(leaves[some])))
         fields = [("part", pa.int32()), ("block", pa.int32()), ("copied", pa.binary()), ("leaves", pa.binary())]
         return copies.table(out, fields)
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from daybatch.llm import copies, texts
 
+GATHERED = 1 << 21
 PAIRS = "first long, second long, doc long, block int, at long, copied binary"
 
 
@@ -30,30 +31,41 @@ def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def repeated_pairs(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    """From pairs in order, the places whose pair also belongs to an earlier document."""
-    names = ["block", "copied"]
+    """From pairs in order, the places whose pair also belongs to an earlier document.
+
+    Places are gathered over many batches and then sent by block.
+    """
     first = second = least = None
+    found: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         passed = batch.filter(batch.column("copied").is_valid())
         if passed.num_rows:
-            yield pa.RecordBatch.from_arrays([passed.column("block"), passed.column("copied")], names=names)
+            yield passed.select(["block", "copied"])
         rows = batch.filter(batch.column("copied").is_null())
         if not rows.num_rows:
             continue
         one, two, doc = (rows.column(c).to_numpy() for c in ("first", "second", "doc"))
         head = np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1]))
-        starts = np.flatnonzero(head)
-        lowest = doc[starts]  # each pair's documents come in order
+        lowest = doc[np.flatnonzero(head)]  # each pair's documents come in order
         if (one[0], two[0]) == (first, second):
             lowest[0] = least
         first, second, least = one[-1], two[-1], lowest[-1]
         later = doc > lowest[np.cumsum(head) - 1]
-        block, at = rows.column("block").to_numpy()[later], rows.column("at").to_numpy()[later]
-        cut = copies.by_part(block.astype(np.uint64), blocks)
-        found = [copies.spans(at[some], np.ones(len(some))) for _, some in cut]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([b for b, _ in cut], pa.int32()), pa.array(found, pa.binary())], names=names
-        )
+        found.append((rows.column("block").to_numpy()[later], rows.column("at").to_numpy()[later]))
+        if sum(len(f[0]) for f in found) > GATHERED:
+            yield _by_block(found, blocks)
+            found = []
+    if found:
+        yield _by_block(found, blocks)
+
+
+def _by_block(found: list[tuple[np.ndarray, np.ndarray]], blocks: int) -> pa.RecordBatch:
+    block, at = (np.concatenate(x) for x in zip(*found, strict=True))
+    cut = copies.by_part(block.astype(np.uint64), blocks)
+    spans = [copies.spans(at[some], np.ones(len(some))) for _, some in cut]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([b for b, _ in cut], pa.int32()), pa.array(spans, pa.binary())], names=["block", "copied"]
+    )
 
 
 def remove_repeats(documents: DataFrame, carry: list[str], window: int = 100) -> DataFrame:
