@@ -132,7 +132,7 @@ def product_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         live_lines(spark, data_dir)
         .groupBy("order_date", "product_id")
         .agg(
-            F.sum("quantity").alias("quantity"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
             F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(30,3)")).alias("revenue"),
             F.count_distinct("order_id").alias("n_orders"),
             F.count("*").alias("n_lines"),
@@ -149,7 +149,7 @@ WITH live AS (
 """
 
 PRODUCT_SALES_DAILY_SQL = _LIVE_LINES_SQL + """
-SELECT order_date, product_id, sum(quantity)::BIGINT AS quantity,
+SELECT order_date, product_id, coalesce(sum(quantity), 0)::BIGINT AS quantity,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(30,3)) AS revenue,
        count(DISTINCT order_id) AS n_orders, count(*) AS n_lines
 FROM live GROUP BY order_date, product_id

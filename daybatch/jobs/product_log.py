@@ -8,12 +8,12 @@ whole row in table order (NULL lowest).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.functions.dates import epoch_to_timestamp
 from daybatch.operators.columns import AUDIT_COLUMNS
-from daybatch.operators.versions import dedupe_copies, latest_per_key, version_struct, version_window
+from daybatch.operators.versions import dedupe_copies, latest_per_key, version_struct, with_neighbour
 from daybatch.sources.tables import read_table
 
 # The 37 business columns of the product source, in table order.
@@ -41,15 +41,13 @@ def _q(c: str) -> Column:
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, product keys that are NULL or on more than one row."""
     log = product_log(spark, data_dir)
-    cols = log.columns
-    # Count identical rows first: the second aggregate sees one row per distinct row.
-    per_row = log.groupBy(*[_q(c) for c in cols]).agg(F.count("*").alias("__n"))
-    per_key = per_row.groupBy("pt", "product_id").agg(
-        F.sum("__n").alias("n_rows"), F.count("*").alias("n_distinct")
-    )
-    return per_key.where(F.col("product_id").isNull() | (F.col("n_rows") > 1)).select(
-        "pt", "product_id", "n_rows", "n_distinct"
-    )
+    counts = log.groupBy("pt", "product_id").agg(F.count("*").alias("n_rows"))
+    found = counts.where(F.col("product_id").isNull() | (F.col("n_rows") > 1)).alias("k")
+    # Only rows of the keys found are compared as a whole.
+    same_key = F.col("l.pt").eqNullSafe(F.col("k.pt")) & F.col("l.product_id").eqNullSafe(F.col("k.product_id"))
+    rows = log.alias("l").join(found, same_key, "left_semi")
+    per_row = rows.groupBy(*[_q(c) for c in log.columns]).agg(F.count("*").alias("__n"))
+    return per_row.groupBy("pt", "product_id").agg(F.sum("__n").alias("n_rows"), F.count("*").alias("n_distinct"))
 
 
 PRIMARY_KEY_VIOLATIONS_SQL = """
@@ -157,18 +155,12 @@ TRACKED_COLUMNS = ("title", "price", "cost", "mktprice", "disabled", "marketable
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of tracked product attributes from the raw change log."""
     log = product_log(spark, data_dir).where(F.col("product_id").isNotNull() & F.col("last_modified").isNotNull())
-    columns = log.columns
     timed = log.withColumn("__t", _seconds("last_modified"))
-    w = version_window(["product_id"], columns, ["__t", "hive_create_at"])
     tracked = F.struct(*[_q(c) for c in TRACKED_COLUMNS])
-    marked = timed.withColumn("__tracked", tracked).withColumn("__prev", F.lag("__tracked").over(w))
-    starts = marked.where(F.col("__prev").isNull() | ~F.col("__tracked").eqNullSafe(F.col("__prev")))
-    w2 = Window.partitionBy("product_id").orderBy(
-        F.col("__t"), F.col("hive_create_at").asc_nulls_first(), *[_q(c).asc_nulls_first() for c in columns]
-    )
-    periods = starts.withColumn("valid_from", epoch_to_timestamp("__t")).withColumn(
-        "valid_to", F.lead("valid_from").over(w2)
-    )
+    marked = with_neighbour(timed, "product_id", "__t", ["hive_create_at"], tracked, "__before")
+    starts = marked.where(F.col("__before").isNull() | ~tracked.eqNullSafe(F.col("__before"))).drop("__before")
+    periods = with_neighbour(starts, "product_id", "__t", ["hive_create_at"], F.col("__t"), "__next", after=True)
+    periods = periods.withColumn("valid_from", epoch_to_timestamp("__t")).withColumn("valid_to", epoch_to_timestamp("__next"))
     return periods.select(
         "product_id", *TRACKED_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
     )
@@ -179,10 +171,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     log = product_log(spark, data_dir).where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("last_modified").isNotNull()
     )
-    columns = log.columns
     timed = log.withColumn("__t", _seconds("last_modified"))
-    w = version_window(["product_id"], columns, ["__t", "hive_create_at"])
-    paired = timed.select("product_id", "__t", "price", F.lag("price").over(w).alias("old_price"))
+    paired = with_neighbour(timed, "product_id", "__t", ["hive_create_at"], F.col("price"), "old_price")
     changed = paired.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
     pct = F.when(
         F.col("old_price") != 0,

@@ -56,6 +56,29 @@ def version_window(keys: Sequence[str], columns: Sequence[str], order_by: Sequen
     return Window.partitionBy(*[_q(k) for k in keys]).orderBy(*order)
 
 
+def with_neighbour(df: DataFrame, key: str, seconds: str, order_by: Sequence[str], value: Column, name: str,
+                   after: bool = False, span: int = 86_400) -> DataFrame:
+    """Add ``name``: ``value`` of the version before (or ``after``) each one of its key, NULL at the end.
+
+    ``seconds`` is the first column of the version order and never NULL.  Time
+    is cut into stretches of ``span`` seconds.  Versions are compared inside a
+    stretch, and only one value per stretch is handed on to the next, so a key
+    with many versions spreads over many tasks.
+    """
+    columns = df.columns
+    timed = df.withColumn("__span", F.floor(_q(seconds) / span)).withColumn("__value", F.struct(value.alias("v")))
+    inside = version_window([key, "__span"], columns, [seconds, *order_by])
+    edge = F.min if after else F.max
+    ends = timed.groupBy(_q(key), "__span").agg(
+        edge(F.struct(version_struct(columns, [seconds, *order_by]).alias("o"), F.col("__value").alias("value"))).alias("__end")
+    )
+    step = F.lead if after else F.lag
+    over_spans = Window.partitionBy(_q(key)).orderBy("__span")
+    handed = ends.select(_q(key), "__span", step(F.col("__end.value")).over(over_spans).alias("__handed"))
+    near = timed.withColumn("__near", step("__value").over(inside)).join(handed, [key, "__span"])
+    return near.select(*[_q(c) for c in columns], F.coalesce("__near", "__handed")["v"].alias(name))
+
+
 def dedupe_copies(df: DataFrame, content: Sequence[str], keep_first_by: Sequence[str]) -> DataFrame:
     """One row per group of rows equal on ``content`` (NULL equal to NULL).
 

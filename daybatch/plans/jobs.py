@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.functions.dates import business_day_range, validate_batch_date
-from daybatch.operators.columns import conform_schema, stamp_batch
+from daybatch.operators.columns import audit_columns, conform_schema, stamp_batch
 from daybatch.plans.mapping import project, resolve_partition_value
 from daybatch.plans.specs import LOAD_MODES, MappingSpec
 from daybatch.sinks.tables import (
@@ -199,9 +199,14 @@ def curate(
     location: str,
     batch_date: str,
     select_partition: bool = True,
+    job_name: str | None = None,
+    load_time=None,
 ) -> LoadResult:
     """Raw-to-curated load of one batch date.
 
+    Audit columns that the target declares are stamped with ``job_name`` and
+    ``load_time`` when a job name is given.
+
     Picks the source partition, projects and converts columns in one
     ``select``, creates the target from the spec if missing, and replaces only
     the written partition.  Conversion losses are counted during the write.
@@ -210,6 +215,8 @@ def curate(
     picked = source_partition(source, spec, batch_date) if select_partition else source
     obs = Observation(f"map_{new_run_id()}")
     mapped = project(picked, spec, spec.target.pt_key, target_partition_column(spec, batch_date), obs)
+    if job_name is not None:
+        mapped = audit_columns(mapped, job_name, load_time).select(mapped.columns)
     ref = ensure_target(spark, spec, target, location, mapped)
     written = write_partitions(mapped, ref, [batch_date])
     return LoadResult(target, written.rows, [batch_date], _lost(obs))

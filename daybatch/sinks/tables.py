@@ -1,11 +1,11 @@
 """Partitioned columnar tables: create, overwrite partitions, register, compact.
 
-Writes go to the table's location with ``partitionOverwriteMode=dynamic`` set
-on the writer, so only the partitions present in a batch are replaced whatever
-the session default is.  Spark stages the new files and swaps each partition
-directory in at commit, so readers see either the old or the new partition,
-and a stopped run leaves only hidden staging files that the next run replaces.
-New partitions are then registered in the catalog and the table is refreshed.
+Every write goes to a new folder below the table's location.  When all files are
+there, the catalog's entry of each written partition is pointed to its new
+folder.  Readers therefore see either the old or the new partition, a run that
+stops before the switch changes nothing, and only partitions that the write
+produced are registered.  Folders of replaced versions stay in storage; when
+nobody reads them any more, they can be removed.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from daybatch.session import new_run_id, warehouse_root
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
 SMALL_FILE_BYTES = 64 * 1024 * 1024
+VERSIONS = "_versions"
 
 
 def quote_ident(name: str) -> str:
@@ -142,14 +143,14 @@ def write_partitions(
 ) -> WriteResult:
     """Write ``df`` into ``table``, replacing only the partitions it holds.
 
-    ``batch_dates`` names the partitions the batch may hold, when known; those
-    present are registered.  Otherwise partitions are recovered from storage.
-    Files hold at most ``rows_per_file`` rows.  A batch spanning several
-    partitions is rebalanced by the partition column first, so each task
-    writes few partitions and AQE splits a heavy partition over several tasks;
-    a single-partition batch is written without a shuffle.  With
-    ``replace="table"`` every other partition is removed.  The row count is
-    observed during the write, not by a second pass over the source.
+    ``batch_dates`` names the partitions the batch may hold, when known; an
+    empty batch changes nothing.  Files hold at most ``rows_per_file`` rows (0:
+    any number).  A batch spanning several partitions is rebalanced by the
+    partition column first, so each task writes few partitions and AQE splits a
+    heavy partition over several tasks; a single-partition batch is written
+    without a shuffle.  With ``replace="table"`` every other partition leaves
+    the catalog.  The row count is observed during the write, not by a second
+    pass over the source.
     """
     spark = df.sparkSession
     if replace not in ("partitions", "table"):
@@ -161,43 +162,54 @@ def write_partitions(
         ordered = ordered.hint("rebalance", table.pt_key)
     obs = Observation(f"write_{new_run_id()}")
     observed = ordered.observe(obs, F.count(F.lit(1)).alias("rows"))
+    folder = f"{table.location}/{VERSIONS}/{new_run_id()}"
     (
         observed.write.format(table.fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(table.pt_key)
-        .save(table.location)
+        .save(folder)
     )
-    rows = int(obs.get.get("rows", 0))
+    written = _written_partitions(spark, table, folder)
+    known = {r["value"] for r in catalog_partitions(spark, table.name).collect()}
+    _switch_partitions(spark, table, written, known)
     if replace == "table":
-        sync_partitions(spark, table.name)
-    elif batch_dates is not None and rows > 0:
-        present = _present_partitions(spark, table, batch_dates)
-        register_partitions(spark, table, present)
-    else:
-        spark.sql(f"ALTER TABLE {quote_table(table.name)} RECOVER PARTITIONS")
+        for value in sorted(known - set(written)):
+            spark.sql(f"ALTER TABLE {quote_table(table.name)} DROP IF EXISTS {_partition(table, value)}")
     spark.sql(f"REFRESH TABLE {quote_table(table.name)}")
-    return WriteResult(rows, list(batch_dates or []))
+    return WriteResult(int(obs.get.get("rows", 0)), sorted(written))
 
 
-def _present_partitions(spark: SparkSession, table: TableRef, values: list[str]) -> list[str]:
+def _partition(table: TableRef, value: str) -> str:
+    return f"PARTITION ({quote_ident(table.pt_key)} = {sql_string(value)})"
+
+
+def _written_partitions(spark: SparkSession, table: TableRef, folder: str) -> dict[str, str]:
+    """Partition values that one write produced, with their folders."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for v in values:
-        path = jvm.org.apache.hadoop.fs.Path(f"{table.location}/{table.pt_key}={v}")
-        if path.getFileSystem(conf).exists(path):
-            out.append(v)
-    return out
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    found = {}
+    for status in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path):
+        key, equals, value = status.getPath().getName().partition("=")
+        if equals and key == table.pt_key:
+            found[unescape(value)] = status.getPath().toString()
+    return found
+
+
+def _switch_partitions(spark: SparkSession, table: TableRef, written: dict[str, str], known: set[str]) -> None:
+    """Point each written partition to its new folder: one catalog change per partition."""
+    name = quote_table(table.name)
+    new = " ".join(f"{_partition(table, v)} LOCATION {sql_string(p)}" for v, p in written.items() if v not in known)
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {new}")
+    for value in sorted(set(written) & known):
+        spark.sql(f"ALTER TABLE {name} {_partition(table, value)} SET LOCATION {sql_string(written[value])}")
 
 
-def register_partitions(spark: SparkSession, table: TableRef, values: list[str]) -> None:
-    """Register partition values in the catalog (no-op for ones already there)."""
-    if not values:
-        return
-    specs = " ".join(f"PARTITION ({quote_ident(table.pt_key)} = {sql_string(v)})" for v in values)
-    spark.sql(f"ALTER TABLE {quote_table(table.name)} ADD IF NOT EXISTS {specs}")
+def partition_location(spark: SparkSession, table: TableRef, value: str) -> str:
+    """Folder that holds the current files of a partition."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table.name)} {_partition(table, value)}").collect()
+    return next(r[1] for r in rows if r[0] == "Location")
 
 
 def sync_partitions(spark: SparkSession, name: str) -> None:
@@ -250,17 +262,19 @@ class CompactionReport:
 
 def compact_partitions(spark: SparkSession, name: str, target_bytes: int = SMALL_FILE_BYTES) -> CompactionReport:
     """Rewrite partitions holding more than one file under ``target_bytes`` into
-    about ``ceil(bytes / target_bytes)`` files each, rows unchanged.
+    at most ``ceil(bytes / target_bytes)`` files each, rows unchanged.
 
-    Candidates are found from file metadata; only they are read and replaced,
-    through the same dynamic overwrite as a load, so readers never see a
-    partition half rewritten.  Returns file counts per partition before and
-    after.  Only per-partition counts reach the driver.
+    A partition that would not end with fewer files is left alone.  Candidates
+    are found from file metadata; only they are read and replaced, by the same
+    switch as a load, so readers never see a partition half rewritten.  Returns
+    file counts per partition before and after.  Only per-partition counts
+    reach the driver.
     """
     ref = table_ref(spark, name)
     inv = partition_inventory(spark, name, target_bytes)
     stats = {r["pt"]: (r["n_files"], r["n_small"], r["n_bytes"]) for r in inv.collect()}
-    chosen = {pt: max(1, math.ceil(b / target_bytes)) for pt, (nf, ns, b) in stats.items() if ns > 1}
+    wanted = {pt: max(1, math.ceil(b / target_bytes)) for pt, (nf, ns, b) in stats.items() if ns > 1}
+    chosen = {pt: k for pt, k in wanted.items() if k < stats[pt][0]}
     before = {pt: s[0] for pt, s in stats.items()}
     if not chosen:
         return CompactionReport(before, dict(before))
@@ -272,6 +286,6 @@ def compact_partitions(spark: SparkSession, name: str, target_bytes: int = SMALL
     spread = data.withColumn("__b", F.pmod(F.xxhash64(*[F.col(quote_ident(c)) for c in cols]), F.col("__k")))
     total = sum(chosen.values())
     rewritten = spread.repartition(total, F.col(ref.pt_key), F.col("__b")).drop("__b", "__k")
-    write_partitions(rewritten, ref, batch_dates=list(chosen), rebalance=False)
+    write_partitions(rewritten, ref, batch_dates=list(chosen), rows_per_file=0, rebalance=False)
     after_rows = partition_inventory(spark, name, target_bytes).collect()
     return CompactionReport(before, {r["pt"]: r["n_files"] for r in after_rows})

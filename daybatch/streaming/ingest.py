@@ -23,6 +23,7 @@ from daybatch.sinks.tables import TableRef, quote_ident, write_partitions
 from daybatch.sources.landed import STOCK_SCHEMA, parse_csv_lines
 
 DEFAULT_BUCKETS = 64
+FILES_PER_BATCH = 100  # a partition that several files touch is rewritten once for all of them
 
 
 def _present_values(df: DataFrame, column: str) -> list:
@@ -66,7 +67,7 @@ def stock_file_rows(files: DataFrame) -> DataFrame:
 
 
 def start_stock_file_ingest(spark: SparkSession, landing: str, table: TableRef, checkpoint: str,
-                            files_per_batch: int = 1):
+                            files_per_batch: int = FILES_PER_BATCH):
     """Start ingesting stock files as they land; each file into its date's partition.
 
     Files named ``store_stock_<yyyyMMdd>.csv`` or ``..._v2.csv`` are taken.
@@ -96,7 +97,7 @@ def start_stock_file_ingest(spark: SparkSession, landing: str, table: TableRef,
 
 
 def start_order_line_ingest(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
-                            job_name: str, files_per_batch: int = 1):
+                            job_name: str, files_per_batch: int = FILES_PER_BATCH):
     """Stream order-line changes into the raw table, partitioned by business date of
     change (``unknown`` when NULL).  Each line lands once: rows already stored
     keep their audit stamp when a batch is replayed."""
@@ -117,7 +118,7 @@ def start_order_line_ingest(spark: SparkSession, source: str, schema: T.StructTy
 
 
 def start_product_upsert(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
-                         version_order: Sequence[str], buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1):
+                         version_order: Sequence[str], buckets: int = DEFAULT_BUCKETS, files_per_batch: int = FILES_PER_BATCH):
     """Keep a current-products table (bucketed by product_id) at the newest version
     per product.  A late or replayed row never overwrites a newer version,
     because each touched bucket is rebuilt as the newest version of its stored
@@ -148,7 +149,7 @@ def start_product_upsert(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def start_daily_order_counts(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
-                             files_per_batch: int = 1):
+                             files_per_batch: int = FILES_PER_BATCH):
     """Running order counts and amounts per business date of creation and shop.
 
     A stateful streaming aggregation without a watermark: late orders update
