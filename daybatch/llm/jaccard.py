@@ -34,7 +34,7 @@ from daybatch.session import reliable_checkpoint
 FREQUENT_BLOCKS = 8  # a shingle that more blocks of documents have is frequent
 SMALL_SET = 40
 FIRST_KEYS = 4  # shingles of each kind, rare and frequent, that bring sets together in the first round
-ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("n", "<i4"), ("group", "<i8"), ("odd", "<i4")])
+ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("n", "<i4"), ("group", "<i8"), ("odd", "<i4"), ("parity", "<u8", (4,))])
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,14 +94,19 @@ def _candidates(entries: np.ndarray, percent: int, known: bool) -> np.ndarray:
         at = np.flatnonzero(~head)
         centre = starts[np.cumsum(head) - 1][at]
         return np.unique(np.column_stack([entries["id"][centre], entries["id"][at]]), axis=0)
-    group, mixed = entries["group"], []
+    group, shared, mixed = entries["group"], entries["n"] - entries["odd"], []
     differs = np.append(False, (group[1:] != group[:-1]) & ~head[1:])[: len(entries)]
     stops = np.append(starts[1:], len(entries))
     for low, high in zip(starts, stops, strict=True):
         if differs[low:high].any():
             for at in range(low + 1, high):
                 before = low + np.searchsorted(entries["n"][low:at] * 100, entries["n"][at] * percent)
-                other = entries["id"][before:at][group[before:at] != group[at]]
+                both = entries["n"][before:at] + entries["n"][at]
+                # every differing bit stands for a shingle that only one has; what no other document has differs too
+                apart = np.bitwise_count(entries["parity"][before:at] ^ entries["parity"][at]).sum(axis=1, dtype=np.int32)
+                apart += entries["odd"][before:at] + entries["odd"][at]
+                most = np.minimum((both - apart) // 2, np.minimum(shared[before:at], shared[at]))
+                other = entries["id"][before:at][(group[before:at] != group[at]) & (100 * most >= percent * (both - most))]
                 mixed.append(np.column_stack([other, np.full(len(other), entries["id"][at])]))
         if len(mixed) > 10_000:
             mixed = [np.unique(np.concatenate(mixed), axis=0)]
@@ -115,18 +120,22 @@ def _links(sets: DataFrame, groups: DataFrame | None, percent: int, parts: int)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = []
+            keys, parity = [], []
             for s, r, n in zip(*(batch.column(c).to_pylist() for c in ("shared", "rare", "n")), strict=True):
                 shared = np.frombuffer(s, np.uint64)
                 first = np.concatenate([shared[:r][:FIRST_KEYS], shared[r:][:FIRST_KEYS]])
                 keys.append(_index(shared, r, n, percent) if known else first)
+                odd_bits = np.bincount((shared & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                parity.append(np.packbits(odd_bits.astype(np.uint8)).view(np.uint64))
             if keys:
                 row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
                 entries = np.empty(len(row), ENTRY)
                 entries["key"], entries["n"] = np.concatenate(keys), batch.column("n").to_numpy()[row]
                 # an original is made of shingles that its copies repeat; a copy also has some of its own
-                often = pc.binary_length(batch.column("shared")).to_numpy() // 8 - batch.column("rare").to_numpy()
-                entries["odd"] = (batch.column("n").to_numpy() - often)[row]
+                common = pc.binary_length(batch.column("shared")).to_numpy() // 8
+                common = common if known else common - batch.column("rare").to_numpy()
+                entries["odd"] = (batch.column("n").to_numpy() - common)[row]
+                entries["parity"] = np.array(parity)[row] if known else 0
                 entries["id"], entries["group"] = (batch.column(c).to_numpy()[row] for c in ("code", "grp"))
                 cut = copies.by_part(entries["key"], parts)
                 yield pa.RecordBatch.from_arrays(
