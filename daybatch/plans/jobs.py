@@ -157,11 +157,7 @@ def backfill(
 
 
 def _lost(obs: Observation) -> dict:
-    try:
-        values = obs.get
-    except Exception:
-        return {}
-    return {k[5:]: int(v or 0) for k, v in values.items() if k.startswith("lost_") and v}
+    return {k[5:]: int(v or 0) for k, v in obs.get.items() if k.startswith("lost_") and v}
 
 
 # ------------------------------------------------------------------ curated loads
@@ -299,8 +295,4 @@ def merge_snapshot(
         snapshot = mapped_delta
     ref = ensure_target(spark, spec, target, location, snapshot)
     written = write_partitions(snapshot, ref, [batch_date])
-    try:
-        n_rejected = int(rejected.get.get("rejected", 0))
-    except Exception:
-        n_rejected = 0
-    return LoadResult(target, written.rows, [batch_date], _lost(obs), n_rejected)
+    return LoadResult(target, written.rows, [batch_date], _lost(obs), int(rejected.get.get("rejected", 0)))

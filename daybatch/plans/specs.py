@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -87,10 +88,15 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
-def validate_load_configs(configs: DataFrame, properties: DataFrame) -> DataFrame:
-    """First problem that would stop each raw-load configuration, or NULL."""
+def validate_load_configs(configs: DataFrame, properties: DataFrame, keep: Sequence[str] = ("config_name",),
+                          files_need_mode: bool = True) -> DataFrame:
+    """First problem that would stop each raw-load configuration, or NULL.
+
+    The columns in ``keep`` come first.  File loads always replace the batch's
+    partition, so a caller that runs only those can do without a load mode.
+    """
     parsed = configs.select(
-        "config_name", is_json_object(F.col("body")).alias("ok_json"), F.from_json("body", _CONFIG_SCHEMA).alias("c")
+        *keep, is_json_object(F.col("body")).alias("ok_json"), F.from_json("body", _CONFIG_SCHEMA).alias("c")
     )
     stype = F.lower(strip_ws(F.col("c.source_type")))
     kind = F.when(~F.col("ok_json"), None).when(stype.isin(*DATABASE_TYPES), "database").when(
@@ -101,14 +107,15 @@ def validate_load_configs(configs: DataFrame, properties: DataFrame) -> DataFram
         *[F.count(F.when(F.col("prop_key") == k, 1)).alias(f"n_{k}") for k in POLICY_KEYS],
         F.count(F.when((F.col("prop_key") == "mode") & ~F.col("prop_value").isin(*LOAD_MODES), 1)).alias("bad_mode"),
     )
-    joined = parsed.select("config_name", "ok_json", kind.alias("source_kind"), target.alias("target"),
+    joined = parsed.select(*keep, "ok_json", kind.alias("source_kind"), target.alias("target"),
                            F.col("c.source_table.table_name").alias("source")).join(
         policy, F.col("target") == F.col("table_name"), "left"
     )
     bad_name = ~F.coalesce(F.col("target").rlike(TWO_PART_NAME), F.lit(False)) | (
         (F.col("source_kind") == "database") & ~F.coalesce(F.col("source").rlike(TWO_PART_NAME), F.lit(False))
     )
-    missing_prop = F.coalesce((F.col("n_pt_key") == 0) | (F.col("n_pt_value") == 0) | (F.col("n_mode") == 0), F.lit(True))
+    no_mode = (F.col("n_mode") == 0) & (F.lit(files_need_mode) | (F.col("source_kind") == "database"))
+    missing_prop = F.coalesce((F.col("n_pt_key") == 0) | (F.col("n_pt_value") == 0) | no_mode, F.lit(True))
     reason = (
         F.when(~F.col("ok_json"), "bad_json")
         .when(F.col("target").isNull(), "missing_target")
@@ -117,7 +124,7 @@ def validate_load_configs(configs: DataFrame, properties: DataFrame) -> DataFram
         .when(missing_prop, "missing_property")
         .when((F.col("source_kind") == "database") & (F.col("bad_mode") > 0), "unknown_mode")
     )
-    return joined.select("config_name", reason.isNull().alias("valid"), reason.alias("reason"), "source_kind")
+    return joined.select(*keep, reason.isNull().alias("valid"), reason.alias("reason"), "source_kind")
 
 
 # ---------------------------------------------------------------- mapping specs
