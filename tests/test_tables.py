@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybatch.jobs.curated import PRODUCT_VERSION_ORDER, curated_incremental_merge, load_spec
+from daybatch.jobs.raw import raw_schema
 from daybatch.jobs.storage import written_files
 from daybatch.plans.jobs import backfill, ingest, merge_snapshot
 from daybatch.sinks.tables import (
@@ -129,3 +130,13 @@ def test_jdbc_parallel_scan_reads_every_row_once(spark):
     assert sorted(r["V"] for r in df.collect()) == sorted(v for _, v in rows)
     one = jdbc_parallel_scan(spark, conn, "T", "ID", 1)
     assert one.count() == 101
+
+
+def test_ingest_of_an_empty_source_reports_no_losses(spark):
+    for empty in (spark.createDataFrame([], "k long, v string"), spark.range(3).selectExpr("id k", "'a' v").where("k > 5")):
+        wh = Warehouse(spark)
+        wh.ensure_database("raw.e")
+        table = create_table(spark, wh.table_id("raw.e"), raw_schema(empty.schema), wh.location("raw.e"),
+                             properties={"pt_key": "pt", "pt_value": "pt", "mode": "full"})
+        result = ingest(spark, empty, table.name, "load", "20240101")
+        assert (result.rows, result.lost) == (0, {})
