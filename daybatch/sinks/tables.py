@@ -93,18 +93,27 @@ def create_table(
     pt_key: str = "pt",
     properties: dict | None = None,
     fmt: str = "orc",
+    outer_key: str | None = None,
 ) -> TableRef:
-    """Create a partitioned external table if it does not exist yet."""
+    """Create a partitioned external table if it does not exist yet.
+
+    With ``outer_key``, a text column of that name partitions the table first,
+    and ``pt_key`` within it.
+    """
     if pt_key not in schema.fieldNames():
         schema = T.StructType([*schema.fields, T.StructField(pt_key, T.StringType())])
     fields = [f for f in schema.fields if f.name != pt_key] + [schema[pt_key]]
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields)
+    keys = [quote_ident(pt_key)]
+    if outer_key:
+        cols += f", {quote_ident(outer_key)} string"
+        keys.insert(0, quote_ident(outer_key))
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items()) + ")"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_table(name)} ({cols}) USING {fmt} "
-        f"PARTITIONED BY ({quote_ident(pt_key)}) LOCATION {sql_string(location)}{props}"
+        f"PARTITIONED BY ({', '.join(keys)}) LOCATION {sql_string(location)}{props}"
     )
     return TableRef(name, location, pt_key, fmt)
 

@@ -1,29 +1,31 @@
 """Structured Streaming jobs that keep raw and current tables up to date.
 
 Sources are file streams with a checkpoint, so a restarted query resumes after
-the last committed micro-batch.  Every micro-batch is written idempotently:
-the partitions (or key buckets) it touches are rebuilt from their current
-contents plus the batch, deduplicated on the rows' keys, and swapped in with a
-dynamic partition overwrite.  A micro-batch replayed after a failure therefore
-changes nothing.
+the last committed micro-batch.  Raw tables only grow: each micro-batch has
+partitions of its own in a table made by ``create_stream_table``, and a replay
+after a failure replaces exactly those.  Current tables are upserted: the key
+buckets or days that a micro-batch touches are rebuilt from their contents plus
+the batch, and a replay changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybatch.functions.dates import business_date
-from daybatch.operators.columns import AUDIT_COLUMNS, audit_columns
+from daybatch.operators.columns import audit_columns
 from daybatch.operators.versions import latest_per_key
-from daybatch.sinks.tables import TableRef, quote_ident, write_partitions
+from daybatch.sinks.tables import TableRef, create_table, quote_ident, quote_table, sql_string, write_partitions
 from daybatch.sources.landed import STOCK_SCHEMA, parse_csv_lines
 
 DEFAULT_BUCKETS = 64
-FILES_PER_BATCH = 100  # a partition that several files touch is rewritten once for all of them
+FILES_PER_BATCH = 100
+MICRO_BATCH = "micro_batch"
 
 
 def _present_values(df: DataFrame, column: str) -> list:
@@ -31,38 +33,57 @@ def _present_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def upsert_rows(batch: DataFrame, table: TableRef, keys: Sequence[str], prefer: str = "existing") -> int:
-    """Merge ``batch`` into the partitions of ``table`` it touches, one row per key.
+# ------------------------------------------------------------ tables that only grow
 
-    With ``prefer="existing"`` rows already stored win (first write wins, so a
-    replay cannot change them); with ``prefer="newest"`` the caller has already
-    resolved versions and batch rows replace stored ones.
+
+def create_stream_table(spark: SparkSession, name: str, schema: T.StructType, location: str, pt_key: str = "pt") -> TableRef:
+    """Create a table for ``append_batch``: partitioned by micro-batch, then by ``pt_key``."""
+    return create_table(spark, name, schema, location, pt_key, outer_key=MICRO_BATCH)
+
+
+def append_batch(rows: DataFrame, table: TableRef, checkpoint: str, batch_id: int) -> None:
+    """Add the rows of one micro-batch to ``table``; stored rows are neither read nor written.
+
+    The stream's checkpoint folder and the number of the micro-batch name its
+    partitions, so a micro-batch that is written again replaces its first try.
     """
-    spark = batch.sparkSession
-    parts = _present_values(batch, table.pt_key)
-    if not parts:
-        return 0
-    current = spark.table(table.name).where(F.col(table.pt_key).isin(parts))
-    if prefer == "existing":
-        fresh = batch.join(current.select(*keys), list(keys), "left_anti")
-        merged = current.unionByName(fresh)
-    else:
-        merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    return write_partitions(merged.select(*spark.table(table.name).columns), table, [str(p) for p in parts],
-                            rebalance=len(parts) > 1).rows
+    spark = rows.sparkSession
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    columns = [c for c in spark.table(table.name).columns if c != MICRO_BATCH]
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {quote_table(table.name)} "
+        f"PARTITION ({MICRO_BATCH} = {sql_string(f'{stream}-{batch_id}')}, {quote_ident(table.pt_key)}) SELECT * FROM {{rows}}",
+        rows=rows.select(*columns).hint("rebalance", table.pt_key),
+    )
 
 
 # ------------------------------------------------------------ stock files
 
 
-def stock_file_rows(files: DataFrame) -> DataFrame:
-    """Rows of whole stock files ``(file_path, content)``: one row per data line,
-    keyed by ``(source_file, line_no)``, with ``pt`` the date in the file name."""
-    lines = files.select(
-        "file_path", F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line")
-    ).select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+def numbered_lines(read: DataFrame) -> DataFrame:
+    """Lines ``(file_path, line_no, line)`` of text files read as ``(file_path, block_start, line)``.
+
+    One task reads the lines of a block in order, so ids that grow by one number
+    them, and the line counts of a file's earlier blocks are added.  A large
+    file is thus read by many tasks.
+    """
+    ids = read.withColumn("id", F.monotonically_increasing_id())
+    blocks = ids.groupBy("file_path", "block_start").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "file_path", "block_start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_id") + 1).alias("shift")
+    )
+    return ids.join(starts, ["file_path", "block_start"]).select(
+        "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
+def stock_file_rows(lines: DataFrame) -> DataFrame:
+    """Rows of stock files, one per data line, keyed by ``(source_file, line_no)``,
+    with ``pt`` the date in the file name; other files give none."""
     date = F.regexp_extract(F.col("file_path"), r"store_stock_([0-9]{8})(_v2)?\.csv$", 1)
-    parsed = parse_csv_lines(lines.withColumn("pt", date), STOCK_SCHEMA, keep=["file_path", "line_no", "pt"])
+    taken = lines.withColumn("pt", date).where(F.col("pt") != "")
+    parsed = parse_csv_lines(taken, STOCK_SCHEMA, keep=["file_path", "line_no", "pt"])
     return parsed.select(F.col("file_path").alias("source_file"), "line_no", *STOCK_SCHEMA.fieldNames(), "pt")
 
 
@@ -71,22 +92,23 @@ def start_stock_file_ingest(spark: SparkSession, landing: str, table: TableRef,
     """Start ingesting stock files as they land; each file into its date's partition.
 
     Files named ``store_stock_<yyyyMMdd>.csv`` or ``..._v2.csv`` are taken.
-    Returns the running query; with ``Trigger.AvailableNow`` it stops once
-    every file present has been committed.
+    ``table`` comes from ``create_stream_table``.  Returns the running query,
+    which stops once every file present has been committed.
     """
     stream = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("pathGlobFilter", "store_stock_*.csv")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
+        .select("_metadata.file_path", F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line"))
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        rows = stock_file_rows(batch).where(F.col("pt") != "")
-        upsert_rows(rows, table, ["source_file", "line_no"])
+        read = batch.persist()
+        append_batch(stock_file_rows(numbered_lines(read)), table, checkpoint, batch_id)
+        read.unpersist()
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -98,16 +120,15 @@ def start_stock_file_ingest(spark: SparkSession, landing: str, table: TableRef,
 
 def start_order_line_ingest(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
                             job_name: str, files_per_batch: int = FILES_PER_BATCH):
-    """Stream order-line changes into the raw table, partitioned by business date of
-    change (``unknown`` when NULL).  Each line lands once: rows already stored
-    keep their audit stamp when a batch is replayed."""
+    """Stream order-line changes into a raw table from ``create_stream_table``, partitioned
+    by business date of change (``unknown`` when NULL).  Each source row lands once."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.rstrip("/") + "/*")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         stamped = audit_columns(batch, job_name).withColumn(
             table.pt_key, F.coalesce(business_date("last_modified"), F.lit("unknown"))
         )
-        upsert_rows(stamped.select(*batch.sparkSession.table(table.name).columns), table, ["line_id"])
+        append_batch(stamped, table, checkpoint, batch_id)
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -130,15 +151,16 @@ def start_product_upsert(spark: SparkSession, source: str, schema: T.StructType,
         incoming = batch.where(F.col("product_id").isNotNull()).withColumn(
             table.pt_key, F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("string")
         )
+        incoming.persist()
         touched = _present_values(incoming, table.pt_key)
-        if not touched:
-            return
         stored = batch.sparkSession.table(table.name).where(F.col(table.pt_key).isin(touched))
         both = stored.unionByName(incoming.select(*columns, table.pt_key))
         newest = latest_per_key(both.drop(table.pt_key), ["product_id"], version_order).withColumn(
             table.pt_key, F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("string")
         )
-        write_partitions(newest.select(*columns, table.pt_key), table, [str(t) for t in touched], rebalance=True)
+        if touched:
+            write_partitions(newest.select(*columns, table.pt_key), table, [str(t) for t in touched], rebalance=True)
+        incoming.unpersist()
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -169,9 +191,8 @@ def start_daily_order_counts(spark: SparkSession, source: str, schema: T.StructT
             F.coalesce(F.col("total_amount").cast("decimal(30,3)"), F.lit(0).cast("decimal(30,3)")).alias("total_amount"),
             F.coalesce(F.col("order_date"), F.lit("unknown")).alias(table.pt_key),
         )
+        changed.persist()
         days = _present_values(changed, table.pt_key)
-        if not days:
-            return
         stored = batch.sparkSession.table(table.name).where(F.col(table.pt_key).isin(days))
         # shop_id may be NULL: compare keys NULL-safely.
         kept = stored.alias("s").join(
@@ -180,7 +201,9 @@ def start_daily_order_counts(spark: SparkSession, source: str, schema: T.StructT
             & (F.col("s.shop_id").eqNullSafe(F.col("c.shop_id"))),
             "left_anti",
         )
-        write_partitions(kept.unionByName(changed), table, [str(d) for d in days], rebalance=len(days) > 1)
+        if days:
+            write_partitions(kept.unionByName(changed), table, [str(d) for d in days], rebalance=len(days) > 1)
+        changed.unpersist()
 
     return counts.writeStream.outputMode("update").foreachBatch(commit).option(
         "checkpointLocation", checkpoint
