@@ -42,17 +42,14 @@ def load_volume_anomaly(spark: SparkSession, data_dir: str, first: str = "202401
     """Per table and batch date in ``first..last``: loaded rows against the trailing
     ``baseline_days`` days, with a status of normal, high, low, missing or
     no_history.  Dates without rows appear with zero rows."""
-    counts = daily_counts(spark, data_dir)
-    tables = counts.select("table_name").distinct()
-    days = tables.select(
-        "table_name",
-        F.explode(F.sequence(key_to_date(F.lit(first)), key_to_date(F.lit(last)))).alias("d"),
-    ).select("table_name", F.date_format("d", "yyyyMMdd").alias("pt"))
+    # one entry per date, so a table's counts fit in a row, and each table is scanned once
+    counts = daily_counts(spark, data_dir).groupBy("table_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("pt", "n_rows"))).alias("counts"))
     # History before the range also feeds the baseline of the first days.
-    history = counts.where(F.col("pt") < first)
-    filled = days.join(counts, ["table_name", "pt"], "left").select(
-        "table_name", "pt", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
-    series = filled.unionByName(history)
+    history = F.filter(F.map_keys("counts"), lambda pt: pt < first)
+    days = F.transform(F.sequence(key_to_date(F.lit(first)), key_to_date(F.lit(last))), lambda d: F.date_format(d, "yyyyMMdd"))
+    series = counts.select("table_name", "counts", F.explode(F.concat(history, days)).alias("pt")).select(
+        "table_name", "pt", F.coalesce(F.try_element_at("counts", F.col("pt")), F.lit(0)).alias("n_rows"))
     w = Window.partitionBy("table_name").orderBy("pt").rowsBetween(-baseline_days, -1)
     stats = series.select(
         "table_name", "pt", "n_rows",

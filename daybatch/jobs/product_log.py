@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybatch.functions.dates import epoch_to_timestamp
 from daybatch.operators.columns import AUDIT_COLUMNS
-from daybatch.operators.versions import dedupe_copies, latest_per_key, version_struct, with_neighbour
+from daybatch.operators.versions import latest_per_key, version_struct, with_neighbour
 from daybatch.sources.tables import read_table
 
 # The 37 business columns of the product source, in table order.
@@ -71,12 +71,6 @@ def duplicate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_partition_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw product table with repeated loads of a version collapsed to the first load."""
-    log = product_log(spark, data_dir)
-    return dedupe_copies(log, content=[*PRODUCT_COLUMNS, "pt"], keep_first_by=list(AUDIT_COLUMNS))
-
-
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition and business column: rows, NULLs and exact distinct values."""
     log = product_log(spark, data_dir)
@@ -209,14 +203,6 @@ SELECT pt, product_id, last_modified, count(*) AS n_copies, count(DISTINCT hive_
 FROM ods_product_log GROUP BY pt, {_cols()} HAVING count(*) >= 2
 """
 
-RAW_PARTITION_DEDUPE_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY pt, {_cols()}
-           ORDER BY hive_create_at NULLS FIRST, hive_create_by NULLS FIRST, hive_update_at NULLS FIRST,
-                    hive_update_by NULLS FIRST, batch_id NULLS FIRST) AS rn
-  FROM ods_product_log) t
-WHERE rn = 1
-"""
 
 PARTITION_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT pt, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "

@@ -1,14 +1,17 @@
-"""Storage jobs: capped file writes and key checks on written snapshots."""
+"""Storage jobs: capped file writes, removal of repeated loads, and key checks on written snapshots."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.functions.dates import business_date
 from daybatch.jobs.raw import raw_schema
 from daybatch.operators.columns import stamp_batch
-from daybatch.sinks.tables import DEFAULT_ROWS_PER_FILE, Warehouse, create_table, write_partitions
+from daybatch.operators.versions import dedupe_copies
+from daybatch.sinks.tables import DEFAULT_ROWS_PER_FILE, Warehouse, create_table, quote_ident, table_ref, write_partitions
 from daybatch.sources.tables import read_table
 
 
@@ -46,6 +49,25 @@ def sized_file_write(spark: SparkSession, data_dir: str, rows_per_file: int = DE
     )
 
 
+def dedupe_partitions(spark: SparkSession, name: str, content: Sequence[str], keep_first_by: Sequence[str]) -> list[str]:
+    """Leave one of the rows of a partition that are equal on ``content`` (NULL equal to
+    NULL): the one that sorts first on ``keep_first_by``, the table's other columns.
+
+    Only partitions that hold copies are rewritten; returns their values.  They
+    are found by a hash of each row, so whole rows are shuffled for them alone.
+    """
+    table = table_ref(spark, name)
+    rows = spark.table(name)
+    values = [F.col(quote_ident(c)) for c in content]
+    row_hash = F.xxhash64(*values, *[v.isNull() for v in values]).alias("row_hash")
+    copied = rows.groupBy(table.pt_key, row_hash).agg(F.count("*").alias("n")).where("n > 1")
+    found = sorted(r[0] for r in copied.select(table.pt_key).distinct().collect())
+    if found:
+        held = rows.where(F.col(table.pt_key).isin(found))
+        write_partitions(dedupe_copies(held, [*content, table.pt_key], keep_first_by), table, found)
+    return found
+
+
 def snapshot_key_check(snapshots: DataFrame, key: str, pt_key: str = "pt") -> DataFrame:
     """Per snapshot partition: rows, distinct non-NULL keys, NULL keys and repeated keys."""
     per_key = snapshots.groupBy(pt_key, key).agg(F.count("*").alias("n"))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from daybatch.jobs.curated import PRODUCT_VERSION_ORDER, curated_incremental_merge, load_spec
 from daybatch.jobs.raw import raw_schema
-from daybatch.jobs.storage import written_files
+from daybatch.jobs.storage import dedupe_partitions, written_files
 from daybatch.plans.jobs import backfill, ingest, merge_snapshot
 from daybatch.sinks.tables import (
     Warehouse,
@@ -16,6 +16,7 @@ from daybatch.sinks.tables import (
     compact_partitions,
     create_table,
     partition_inventory,
+    partition_location,
     sync_partitions,
     write_partitions,
 )
@@ -140,3 +141,20 @@ def test_ingest_of_an_empty_source_reports_no_losses(spark):
                              properties={"pt_key": "pt", "pt_value": "pt", "mode": "full"})
         result = ingest(spark, empty, table.name, "load", "20240101")
         assert (result.rows, result.lost) == (0, {})
+
+
+def test_only_partitions_with_copies_are_rewritten(spark):
+    wh = Warehouse(spark)
+    wh.ensure_database("raw.copies")
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType()),
+                           T.StructField("loaded", T.LongType()), T.StructField("pt", T.StringType())])
+    table = create_table(spark, wh.table_id("raw.copies"), schema, wh.location("raw.copies"))
+    rows = [(1, None, 5, "20240101"), (1, None, 3, "20240101"), (None, "a", 1, "20240101"),
+            (1, "a", 1, "20240102"), (1, None, 1, "20240102"), (None, "a", 1, "20240102")]
+    write_partitions(spark.createDataFrame(rows, schema), table)
+    before = {p: partition_location(spark, table, p) for p in ("20240101", "20240102")}
+    assert dedupe_partitions(spark, table.name, ["k", "v"], ["loaded"]) == ["20240101"]
+    assert sorted(map(tuple, spark.table(table.name).collect()), key=str) == sorted(rows[1:], key=str)
+    assert partition_location(spark, table, "20240102") == before["20240102"]
+    assert partition_location(spark, table, "20240101") != before["20240101"]
+    assert dedupe_partitions(spark, table.name, ["k", "v"], ["loaded"]) == []
