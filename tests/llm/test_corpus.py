@@ -160,6 +160,13 @@ def test_shards_are_even_and_keep_copies_together(texts_table):
         assert sorted(r["slot"] for r in out if r["shard"] == s) == list(range(sizes[s]))
 
 
+def test_linked_pairs_share_a_shard(spark):
+    rows = [(i, f"a line that only pair {i // 2} has\nown {i}") for i in range(80)] + [(i, f"alone {i}") for i in range(80, 200)]
+    out = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=4).collect()
+    shard = {r["doc_id"]: r["shard"] for r in out}
+    assert [i for i in range(0, 80, 2) if shard[i] != shard[i + 1]] == []
+
+
 def test_packing_round_trip(texts_table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     out = packing.pack(texts_table, path, capacity=64).collect()
