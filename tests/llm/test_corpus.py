@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -158,6 +159,22 @@ def test_shards_are_even_and_keep_copies_together(texts_table):
     assert max(sizes) - min(sizes) <= 1
     for s in range(4):
         assert sorted(r["slot"] for r in out if r["shard"] == s) == list(range(sizes[s]))
+    texts = {(r["doc_id"], zlib.crc32((r["text"] or "").encode())): r["text"] or "" for r in texts_table.collect()}
+    homes: dict[str, set] = {}
+    for r in out:
+        homes.setdefault(texts[r["doc_id"], r["text_crc32"]], set()).add(r["shard"])
+    assert [text for text, found in homes.items() if len(found) > 1] == []
+
+
+def test_many_copies_share_a_shard_if_they_fit(spark):
+    # shards of 100 rows: the first three texts fit into one each, without any line that could link them; the last needs two
+    sizes = {"": 90, "short": 70, "x": 20, "too many for one": 130}
+    texts = [text for text, n in sizes.items() for _ in range(n)] + [f"alone {i}" for i in range(90)]
+    docs = spark.createDataFrame([(i, text or None) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    homes: dict[str, set] = {}
+    for r in sharding.assign_shards(docs, shards=4).collect():
+        homes.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert {text: len(homes[text]) for text in sizes} == {"": 1, "short": 1, "x": 1, "too many for one": 2}
 
 
 def test_linked_pairs_share_a_shard(spark):
