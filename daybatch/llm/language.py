@@ -6,14 +6,15 @@ response of each filter is kept, and a softmax over the languages follows.  A
 text's prediction combines the log-probabilities of all its windows.
 
 The network is trained in numpy on one random window from each of a bounded,
-hash-ordered sample of labelled texts.
+hash-ordered sample of different labelled texts, in which every language has a
+share.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -26,6 +27,8 @@ EMBEDDING = 8
 STRIDE = 2  # filters start at every second byte, so each byte is still seen by every filter of width 2 or more
 RESULT = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 UNDETERMINED = "und"
+LEAST_TEXTS = 100  # each language may have so many texts in the sample, however many languages there are
+SLICES = 16  # a language's texts are ordered in so many tasks
 
 
 def _padded(windows: np.ndarray) -> np.ndarray:
@@ -140,18 +143,34 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return windows, row
 
 
+def _texts_each(counts: list[int], sample: int) -> int:
+    """Texts per language so that all make up ``sample``, where rare languages leave their room to the others."""
+    left = sample
+    for k, count in enumerate(sorted(counts)):
+        even = left // (len(counts) - k)
+        if count > even:
+            return max(even, LEAST_TEXTS)
+        left -= count
+    return sample * SLICES
+
+
 def train(labelled: DataFrame, sample: int = 8000) -> ByteNetwork | None:
     """Fit the network on ``text`` and ``lang``; None without any labelled text.
 
-    ``sample`` bounds the number of texts; they are the first in the order of
-    a hash of text and language.  One window from a random place of each counts.
+    About ``sample`` texts count, copies once.  Each language gives its first
+    ones in the order of a hash, up to the same number, and rare languages give
+    all they have.  One window from a random place of each text counts.
     """
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
+    known = labelled.where("text <> '' and lang is not null").select("text", "lang")
     order = F.xxhash64("text", "lang")
     room = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
     window = F.substring("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(WINDOW))
-    rows = known.select(order.alias("o"), window.alias("text"), "lang").orderBy("o", "lang").limit(sample).collect()
-    rows = [r for r in rows if r["text"]]
+    counts = known.groupBy("lang").agg(F.approx_count_distinct(order).alias("n")).collect()
+    each = _texts_each([r["n"] for r in counts], sample)
+    within = Window.partitionBy("lang", F.pmod("o", F.lit(SLICES))).orderBy("o")
+    different = known.select(order.alias("o"), window.alias("text"), "lang").dropDuplicates(["o", "lang"])
+    first = different.withColumn("place", F.row_number().over(within)).where(F.col("place") <= -(-each // SLICES))
+    rows = sorted(first.select("o", "text", "lang").collect(), key=lambda r: (r["o"], r["lang"]))
     if not rows:
         return None
     classes = sorted({r["lang"] for r in rows})

@@ -222,6 +222,19 @@ def test_language_of_made_up_alphabets(spark):
     assert language.train(docs.limit(0)) is None
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    rng = random.Random(5)
+
+    def prose(letters):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+
+    rows = [(prose("abcd"), "ab")] * 3000 + [(prose("abcd"), "ab") for _ in range(3000)] + [(prose("wxyz"), "yz") for _ in range(8)]
+    network = language.train(spark.createDataFrame(rows, "text string, lang string"), sample=200)
+    assert network.classes == ["ab", "yz"]
+    held = spark.createDataFrame([(prose("wxyz"),) for _ in range(20)], "text string")
+    assert language.identify(held, network, []).where("lang_pred = 'yz'").count() >= 19
+
+
 def test_quality_of_made_up_junk(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(["one", "two", "three"] if i % 2 else ["##", "!!", "one"], k=40))) for i in range(200)]
