@@ -184,6 +184,15 @@ def test_linked_pairs_share_a_shard(spark):
     assert [i for i in range(0, 80, 2) if shard[i] != shard[i + 1]] == []
 
 
+def test_linked_groups_meet_in_full_shards(spark):
+    # no single documents make room here
+    rows = [(i, f"a line that only group {i // 5} has\nown {i}") for i in range(2000)]
+    homes: dict[int, set] = {}
+    for r in sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=8).collect():
+        homes.setdefault(r["doc_id"] // 5, set()).add(r["shard"])
+    assert sum(len(found) > 1 for found in homes.values()) <= 40
+
+
 def test_packing_round_trip(texts_table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     out = packing.pack(texts_table, path, capacity=64).collect()
