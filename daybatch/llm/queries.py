@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybatch.llm import decontamination, jaccard, language, packing, quality, rules, sharding, substrings, suffixes
+from daybatch.llm import decontamination, infill, jaccard, language, packing, quality, rules, sharding, substrings, suffixes
 
 GOOD_QUALITY = 0.7
 
@@ -118,3 +118,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     found = jaccard.near_duplicates(read_table(spark, data_dir, "documents"), [], shingle=5, percent=75)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines and rearranged for fill-in-the-middle training, and its original rebuilt from that."""
+    moved = infill.fill_in_middle(read_table(spark, data_dir, "documents"), ["doc_id"], seed=7)
+    original = infill.restore(F.col("text"), F.col("form"))
+    return moved.select(
+        "document.doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("text"), 256).alias("output_sha256"),
+        F.sha2(original, 256).alias("restored_sha256"),
+    )
