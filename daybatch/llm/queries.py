@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybatch.llm import decontamination, infill, jaccard, language, packing, quality, rules, sharding, substrings, suffixes
+from daybatch.llm import chats, decontamination, infill, jaccard, language, packing, quality, rules, sharding, substrings, suffixes
 
 GOOD_QUALITY = 0.7
 
@@ -133,3 +133,27 @@ def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.col("text"), 256).alias("output_sha256"),
         F.sha2(original, 256).alias("restored_sha256"),
     )
+
+
+def conversation_texts(turns: DataFrame) -> DataFrame:
+    """Conversations written as training windows, and digests of what can be read back from those.
+
+    A digest covers a whole conversation, so each must fit into one value.
+    """
+    formatted = chats.format_conversations(turns)
+    read = F.slice(chats.parse_turns(F.col("text")), F.col("n_repeated") + 1, F.col("n_turns"))
+    lines = F.array_join(F.transform(read, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    window = F.struct(
+        "window", lines.alias("turns"), F.size(read).alias("n"), chats.trained_text(F.col("text"), F.col("loss")).alias("trained")
+    )
+    chars = F.sum(F.length("text").cast("long")).alias("formatted_chars")
+    whole = formatted.groupBy("conv_id").agg(F.sort_array(F.collect_list(window)).alias("windows"), chars)
+    trained = F.array_join("windows.trained", "")
+    return whole.select(
+        "conv_id",
+        F.aggregate("windows.n", F.lit(0).cast("long"), lambda n, x: n + x).alias("n_turns"),
+        F.sha2(F.array_join("windows.turns", ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
