@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybatch.llm import chats, decontamination, infill, jaccard, language, packing, quality, rules, sharding, substrings, suffixes
+from daybatch.llm import chats, decontamination, infill, jaccard, language, packing, phrases, quality, rules, sharding, substrings, suffixes
 
 GOOD_QUALITY = 0.7
 
@@ -157,3 +157,8 @@ def conversation_texts(turns: DataFrame) -> DataFrame:
         F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among those that occur 30 times or more."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), threshold=30, longest=4, top=2000)
