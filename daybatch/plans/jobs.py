@@ -20,8 +20,8 @@ from daybatch.plans.specs import LOAD_MODES, MappingSpec
 from daybatch.sinks.tables import (
     DEFAULT_ROWS_PER_FILE,
     TableRef,
+    catalog_partitions,
     create_table,
-    quote_table,
     table_properties,
     table_ref,
     write_partitions,
@@ -236,8 +236,7 @@ def curate_range(
 def _existing_partitions(spark: SparkSession, table: str) -> list[str]:
     if not spark.catalog.tableExists(table):
         return []
-    rows = spark.sql(f"SHOW PARTITIONS {quote_table(table)}").collect()
-    return sorted(r[0].split("=", 1)[1] for r in rows)
+    return sorted(r["value"] for r in catalog_partitions(spark, table).collect())
 
 
 def snapshot_delta(source: DataFrame, spec: MappingSpec, version_order: list[str], key_cols: list[str]) -> DataFrame:

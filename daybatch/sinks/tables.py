@@ -4,13 +4,14 @@ Every write goes to a new folder below the table's location.  When all files are
 there, the catalog's entry of each written partition is pointed to its new
 folder.  Readers therefore see either the old or the new partition, a run that
 stops before the switch changes nothing, and only partitions that the write
-produced are registered.  Folders of replaced versions stay in storage; when
-nobody reads them any more, they can be removed.
+produced are registered.  Replaced versions stay in storage until
+``daybatch.sinks.versions`` removes them; a whole-table write does so itself.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybatch.session import new_run_id, warehouse_root
+from daybatch.sinks import versions
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
 SMALL_FILE_BYTES = 64 * 1024 * 1024
-VERSIONS = "_versions"
 
 
 def quote_ident(name: str) -> str:
@@ -157,13 +158,49 @@ def write_partitions(
     any number).  A batch spanning several partitions is rebalanced by the
     partition column first, so each task writes few partitions and AQE splits a
     heavy partition over several tasks; a single-partition batch is written
-    without a shuffle.  With ``replace="table"`` every other partition leaves
-    the catalog.  The row count is observed during the write, not by a second
-    pass over the source.
+    without a shuffle.  With ``replace="table"`` every other partition leaves the
+    catalog, and all versions that this run wrote before leave storage, so nothing
+    may be reading the table.  The row count is observed during the write, not by a
+    second pass over the source.
     """
     spark = df.sparkSession
     if replace not in ("partitions", "table"):
         raise ValueError("replace must be 'partitions' or 'table'")
+    folder = f"{table.location}/{versions.VERSIONS}/{new_run_id()}"
+    versions.begin_write(table.location, folder)
+    replaced: list[str] = []
+    try:
+        rows = _write_version(df, table, folder, batch_dates, rows_per_file, rebalance)
+        written = _written_partitions(spark, table, folder)
+        known = {value: place for (value,), place in versions.partition_locations(spark, table.name).items()}
+        _switch_partitions(spark, table, written, known)
+        if replace == "table":
+            for value in sorted(set(known) - set(written)):
+                spark.sql(f"ALTER TABLE {quote_table(table.name)} DROP IF EXISTS {_partition(table, value)}")
+        spark.sql(f"REFRESH TABLE {quote_table(table.name)}")
+        replaced = [place for value, place in known.items() if value in written or replace == "table"]
+    finally:
+        versions.end_write(table.location, folder, replaced)
+    if replace == "table":
+        versions.remove_unused(spark, table.name, table.location)
+    return WriteResult(rows, sorted(written))
+
+
+def write_version(df: DataFrame, table: TableRef) -> str:
+    """Write the rows of ``df`` below the table's location without making them part of the table; return the folder."""
+    folder = f"{table.location}/{versions.VERSIONS}/{new_run_id()}"
+    versions.begin_write(table.location, folder)
+    try:
+        _write_version(df, table, folder, None, DEFAULT_ROWS_PER_FILE, None)
+    finally:
+        versions.end_write(table.location, folder)
+    return folder
+
+
+def _write_version(
+    df: DataFrame, table: TableRef, folder: str, batch_dates: list[str] | None, rows_per_file: int, rebalance: bool | None
+) -> int:
+    """Write one version's files and return the number of rows."""
     ordered = df.select(*[c for c in df.columns if c != table.pt_key], table.pt_key)
     if rebalance is None:
         rebalance = batch_dates is None or len(batch_dates) > 1
@@ -171,21 +208,13 @@ def write_partitions(
         ordered = ordered.hint("rebalance", table.pt_key)
     obs = Observation(f"write_{new_run_id()}")
     observed = ordered.observe(obs, F.count(F.lit(1)).alias("rows"))
-    folder = f"{table.location}/{VERSIONS}/{new_run_id()}"
     (
         observed.write.format(table.fmt)
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(table.pt_key)
         .save(folder)
     )
-    written = _written_partitions(spark, table, folder)
-    known = {r["value"] for r in catalog_partitions(spark, table.name).collect()}
-    _switch_partitions(spark, table, written, known)
-    if replace == "table":
-        for value in sorted(known - set(written)):
-            spark.sql(f"ALTER TABLE {quote_table(table.name)} DROP IF EXISTS {_partition(table, value)}")
-    spark.sql(f"REFRESH TABLE {quote_table(table.name)}")
-    return WriteResult(int(obs.get.get("rows", 0)), sorted(written))
+    return int(obs.get.get("rows", 0))
 
 
 def _partition(table: TableRef, value: str) -> str:
@@ -205,13 +234,13 @@ def _written_partitions(spark: SparkSession, table: TableRef, folder: str) -> di
     return found
 
 
-def _switch_partitions(spark: SparkSession, table: TableRef, written: dict[str, str], known: set[str]) -> None:
+def _switch_partitions(spark: SparkSession, table: TableRef, written: dict[str, str], known: Collection[str]) -> None:
     """Point each written partition to its new folder: one catalog change per partition."""
     name = quote_table(table.name)
     new = " ".join(f"{_partition(table, v)} LOCATION {sql_string(p)}" for v, p in written.items() if v not in known)
     if new:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {new}")
-    for value in sorted(set(written) & known):
+    for value in sorted(set(written) & set(known)):
         spark.sql(f"ALTER TABLE {name} {_partition(table, value)} SET LOCATION {sql_string(written[value])}")
 
 
@@ -228,10 +257,10 @@ def sync_partitions(spark: SparkSession, name: str) -> None:
 
 
 def catalog_partitions(spark: SparkSession, name: str) -> DataFrame:
-    """Partition values the catalog lists, as one text column named like the key."""
+    """Partition values the catalog lists, as plain text in ``value``; ``key`` names the column."""
     shown = spark.sql(f"SHOW PARTITIONS {quote_table(name)}")
     key_value = F.split(F.col("partition"), "=", 2)
-    return shown.select(key_value.getItem(0).alias("key"), key_value.getItem(1).alias("value"))
+    return shown.select(key_value.getItem(0).alias("key"), versions.plain_value(key_value.getItem(1)).alias("value"))
 
 
 def partition_inventory(spark: SparkSession, name: str, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:

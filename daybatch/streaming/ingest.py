@@ -21,10 +21,12 @@ from daybatch.functions.dates import business_date
 from daybatch.operators.columns import audit_columns
 from daybatch.operators.versions import latest_per_key
 from daybatch.sinks.tables import TableRef, create_table, quote_ident, quote_table, sql_string, write_partitions
+from daybatch.sinks.versions import remove_unused
 from daybatch.sources.landed import STOCK_SCHEMA, parse_csv_lines
 
 DEFAULT_BUCKETS = 64
 FILES_PER_BATCH = 100
+KEEP_REPLACED_SECONDS = 3600.0  # replaced versions stay this long for queries that still read them
 MICRO_BATCH = "micro_batch"
 
 
@@ -139,7 +141,8 @@ def start_order_line_ingest(spark: SparkSession, source: str, schema: T.StructTy
 
 
 def start_product_upsert(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
-                         version_order: Sequence[str], buckets: int = DEFAULT_BUCKETS, files_per_batch: int = FILES_PER_BATCH):
+                         version_order: Sequence[str], buckets: int = DEFAULT_BUCKETS, files_per_batch: int = FILES_PER_BATCH,
+                         keep_replaced_seconds: float = KEEP_REPLACED_SECONDS):
     """Keep a current-products table (bucketed by product_id) at the newest version
     per product.  A late or replayed row never overwrites a newer version,
     because each touched bucket is rebuilt as the newest version of its stored
@@ -160,6 +163,7 @@ def start_product_upsert(spark: SparkSession, source: str, schema: T.StructType,
         )
         if touched:
             write_partitions(newest.select(*columns, table.pt_key), table, [str(t) for t in touched], rebalance=True)
+            remove_unused(batch.sparkSession, table.name, table.location, keep_replaced_seconds)
         incoming.unpersist()
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(
@@ -171,7 +175,8 @@ def start_product_upsert(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def start_daily_order_counts(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
-                             files_per_batch: int = FILES_PER_BATCH):
+                             files_per_batch: int = FILES_PER_BATCH,
+                             keep_replaced_seconds: float = KEEP_REPLACED_SECONDS):
     """Running order counts and amounts per business date of creation and shop.
 
     A stateful streaming aggregation without a watermark: late orders update
@@ -203,6 +208,7 @@ def start_daily_order_counts(spark: SparkSession, source: str, schema: T.StructT
         )
         if days:
             write_partitions(kept.unionByName(changed), table, [str(d) for d in days], rebalance=len(days) > 1)
+            remove_unused(batch.sparkSession, table.name, table.location, keep_replaced_seconds)
         changed.unpersist()
 
     return counts.writeStream.outputMode("update").foreachBatch(commit).option(
