@@ -47,12 +47,17 @@ class LoadPolicy:
     mode: str
 
 
-def read_policy(spark: SparkSession, table: str) -> LoadPolicy:
-    """The load policy in a raw table's properties; raises when incomplete or unknown."""
+def read_policy(spark: SparkSession, table: str, needs_mode: bool = True) -> LoadPolicy:
+    """The load policy in a raw table's properties; raises when incomplete or unknown.
+
+    Loads that don't choose rows themselves can do without a mode.
+    """
     props = table_properties(spark, table)
-    missing = [k for k in ("pt_key", "pt_value", "mode") if k not in props]
+    missing = [k for k in ("pt_key", "pt_value", "mode") if k not in props and (needs_mode or k != "mode")]
     if missing:
         raise ValueError(f"{table} lacks load policy properties {missing}")
+    if not needs_mode:
+        return LoadPolicy(props["pt_key"], props["pt_value"], props.get("mode", "full"))
     if props["mode"] not in LOAD_MODES:
         raise ValueError(f"{table} has unknown load mode {props['mode']!r}")
     return LoadPolicy(props["pt_key"], props["pt_value"], props["mode"])
@@ -107,7 +112,7 @@ def ingest(
     ``batch_date``.  Raises before writing when the policy is incomplete.
     """
     validate_batch_date(batch_date)
-    policy = read_policy(spark, table)
+    policy = read_policy(spark, table, needs_mode=not prefiltered)
     ref = table_ref(spark, table)
     if policy.mode == "inc" and not prefiltered:
         source = source.where(batch_filter(policy.pt_value, batch_date, batch_date))

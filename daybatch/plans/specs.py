@@ -286,7 +286,8 @@ class LoadConfig:
     source_type: str
     source_table: str
     target_table: str
-    file_options: dict
+    options: dict
+    vault_folder: str | None = None
 
     @property
     def source_kind(self) -> str:
@@ -309,5 +310,5 @@ def parse_load_config(body: str | dict) -> LoadConfig:
         raise ValueError("load config lacks source_table.table_name")
     if not re.match(TWO_PART_NAME, target) or (stype in DATABASE_TYPES and not re.match(TWO_PART_NAME, source)):
         raise ValueError("table names must be schema.table")
-    para = dict((data.get("source_table") or {}).get("para") or {})
-    return LoadConfig(stype, source, target, para)
+    para = dict(data["source_table"].get("para") or {})
+    return LoadConfig(stype, source, target, para, data["source_table"].get("vault_folder"))
