@@ -11,7 +11,7 @@ produced are registered.  Replaced versions stay in storage until
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -217,6 +217,51 @@ def _write_version(
     return int(obs.get.get("rows", 0))
 
 
+def write_outcomes(df: DataFrame, outcome: str, tables: Mapping[str, TableRef]) -> dict[str, WriteResult]:
+    """Write each row to the table that its column ``outcome`` names, all in one pass over ``df``.
+
+    Every table gets those of its columns that ``df`` has, and only the partitions
+    with new rows are replaced.  Rows with another or no outcome are left out.
+    The tables share their partition column and format.  The files are written
+    together and each table's part is then moved below its location, which an
+    object store does by copying.
+    """
+    spark, run = df.sparkSession, new_run_id()
+    first = next(iter(tables.values()))
+    if any((t.pt_key, t.fmt) != (first.pt_key, first.fmt) for t in tables.values()):
+        raise ValueError("tables written together must have the same partition column and format")
+    folders = {name: f"{table.location}/{versions.VERSIONS}/{run}" for name, table in tables.items()}
+    staged = f"{first.location}/{versions.VERSIONS}/{run}-all"
+    obs = Observation(f"write_{run}")
+    counts = [F.count(F.when(F.col(outcome) == name, 1)).alias(f"n{i}") for i, name in enumerate(tables)]
+    chosen = df.where(F.col(outcome).isin(list(tables))).observe(obs, *counts)
+    for table, folder in ((first, staged), *((t, folders[n]) for n, t in tables.items())):
+        versions.begin_write(table.location, folder)
+    known: dict[str, dict[str, str]] = {name: {} for name in tables}
+    written: dict[str, dict[str, str]] = {name: {} for name in tables}
+    try:
+        chosen.hint("rebalance", outcome, first.pt_key).write.format(first.fmt).partitionBy(outcome, first.pt_key).save(staged)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        fs = hadoop.Path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for name, table in tables.items():
+            part = hadoop.Path(f"{staged}/{outcome}={name}")
+            if not fs.exists(part):
+                continue
+            fs.mkdirs(hadoop.Path(folders[name]).getParent())
+            if not fs.rename(part, hadoop.Path(folders[name])):
+                raise OSError(f"cannot move {part.toString()} to {folders[name]}")
+            written[name] = _written_partitions(spark, table, folders[name])
+            known[name] = {value: place for (value,), place in versions.partition_locations(spark, table.name).items()}
+            _switch_partitions(spark, table, written[name], known[name])
+            spark.sql(f"REFRESH TABLE {quote_table(table.name)}")
+    finally:
+        versions.end_write(first.location, staged)
+        for name, table in tables.items():
+            replaced = [place for value, place in known[name].items() if value in written[name]]
+            versions.end_write(table.location, folders[name], replaced)
+    return {name: WriteResult(int(obs.get.get(f"n{i}", 0)), sorted(written[name])) for i, name in enumerate(tables)}
+
+
 def _partition(table: TableRef, value: str) -> str:
     return f"PARTITION ({quote_ident(table.pt_key)} = {sql_string(value)})"
 
