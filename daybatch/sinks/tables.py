@@ -234,7 +234,11 @@ def write_outcomes(df: DataFrame, outcome: str, tables: Mapping[str, TableRef])
     staged = f"{first.location}/{versions.VERSIONS}/{run}-all"
     obs = Observation(f"write_{run}")
     counts = [F.count(F.when(F.col(outcome) == name, 1)).alias(f"n{i}") for i, name in enumerate(tables)]
-    chosen = df.where(F.col(outcome).isin(list(tables))).observe(obs, *counts)
+    columns = {name: set(spark.table(table.name).columns) for name, table in tables.items()}
+    takers = {c: [name for name in tables if c in columns[name]] for c in df.columns if c != outcome}
+    # a value is stored only where the row's own table has its column
+    kept = [F.when(F.col(outcome).isin(takers[c]), F.col(quote_ident(c))).alias(c) for c in takers if takers[c]]
+    chosen = df.where(F.col(outcome).isin(list(tables))).select(outcome, *kept).observe(obs, *counts)
     for table, folder in ((first, staged), *((t, folders[n]) for n, t in tables.items())):
         versions.begin_write(table.location, folder)
     known: dict[str, dict[str, str]] = {name: {} for name in tables}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SOURCE_TABLES = (
-    "oms_products", "ods_product_log", "oms_orders", "oms_order_lines", "oms_shops", "landed_files",
+    "oms_products", "ods_product_log", "oms_orders", "oms_order_lines", "oms_shops", "landed_files", "landed_json_files",
     "load_configs", "mapping_specs", "target_properties",
 )
 
