@@ -130,9 +130,8 @@ def fill_in_middle(
                     names=["document", "text", "form", "n", "prefix_chars", "middle_chars"],
                 )
 
-    kind = source.schema["document"].dataType.simpleString()
     fields = "text string, form string, n long, prefix_chars long, middle_chars long"
-    return source.mapInArrow(rearrange, f"document {kind}, {fields}")
+    return source.mapInArrow(rearrange, texts.with_document(source, fields))
 
 
 def restore(text: Column, form: Column) -> Column:

@@ -219,11 +219,10 @@ def near_duplicates(documents: DataFrame, carry: list[str], shingle: int = 5, pe
     names = ["document", "doc_id", "n", "code", "shared", "rare"]
     tokens = dealt.groupBy("block").applyInArrow(send, "part int, block int, tokens binary")
     counted = tokens.groupBy("part").applyInArrow(count, "block int, part int, elsewhere binary, often binary")
-    kind = dealt.schema["document"].dataType.simpleString()
     described = reliable_checkpoint(
         dealt.groupBy("block")
         .cogroup(counted.groupBy("block"))
-        .applyInArrow(describe, f"document {kind}, doc_id long, n long, code long, shared binary, rare int")
+        .applyInArrow(describe, texts.with_document(dealt, "doc_id long, n long, code long, shared binary, rare int"))
     )
     sets = described.where("shared is not null").groupBy("code").agg(
         F.first("n").alias("n"), F.max(F.struct("shared", "rare")).alias("s")

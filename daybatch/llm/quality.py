@@ -155,7 +155,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 8000) -> Scorer
 
     ``sample`` bounds the number of labelled documents, taken in the order of a
     hash of their id.  NULL ids and labels are ignored; an id that is repeated
-    counts once, with its lowest label.  Without any labelled document there is
+    counts once, with its lowest label and one of its texts.  Without any labelled document there is
     no scorer.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -167,6 +167,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 8000) -> Scorer
         return [pa.array(list(np.concatenate(parts)) if parts else [], pa.list_(pa.float32()))]
 
     some = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``sample`` ids
+    some = some.groupBy("doc_id", "quality").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     rows = texts.annotate(some, compute, StructType([StructField("pooled", ArrayType(FloatType()))]), ["doc_id", "quality"])
     rows = rows.select("document.*", "pooled").collect()
     if not rows:

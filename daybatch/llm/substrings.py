@@ -116,5 +116,5 @@ def remove_repeats(documents: DataFrame, carry: list[str], window: int = 13) ->
         grow, "part int, block int, copied binary, leaves binary"
     )
     repeats = leaves.groupBy("part").applyInArrow(compare, "block int, copied binary")
-    schema = f"document {dealt.schema['document'].dataType.simpleString()}, n_words long, n_removed long, kept string"
+    schema = texts.with_document(dealt, "n_words long, n_removed long, kept string")
     return dealt.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(cut, schema)

@@ -119,8 +119,7 @@ def remove_repeats(documents: DataFrame, carry: list[str], window: int = 100) ->
     ordered = pairs.repartition("first").sortWithinPartitions("first", "second", "doc")
     repeats = ordered.mapInArrow(lambda batches: repeated_pairs(batches, blocks), "block int, copied binary")
     names = ["document", "n_bytes", "n_removed", "n_spans", "kept"]
-    kind = dealt.schema["document"].dataType.simpleString()
-    schema = f"document {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+    schema = texts.with_document(dealt, "n_bytes long, n_removed long, n_spans long, kept binary")
     return dealt.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(cut, schema)
 
 

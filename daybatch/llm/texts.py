@@ -127,6 +127,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
+def with_document(source: DataFrame, fields: str) -> StructType:
+    """Schema of the input's ``document`` followed by further fields, whatever characters its columns' names have."""
+    return StructType([source.schema["document"], *StructType.fromDDL(fields).fields])
+
+
 def annotate(
     documents: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], result: StructType, carry: list[str]
 ) -> DataFrame:

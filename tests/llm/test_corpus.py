@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybatch.llm import decontamination, jaccard, language, packing, quality, rules, sharding, substrings, suffixes, urls
 
-SCHEMA = "doc_id bigint, text string, lang string, n_words string, shard string"
+SCHEMA = "doc_id bigint, text string, lang string, n_words string, `shard.no` string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -193,6 +193,21 @@ def test_linked_groups_meet_in_full_shards(spark):
     assert sum(len(found) > 1 for found in homes.values()) <= 40
 
 
+def test_near_copies_without_a_common_line_share_a_shard(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abdeilnorsty", k=rng.randint(3, 9))) for _ in range(400)]
+    rows = []
+    for pair in range(60):
+        text = rng.choices(words, k=rng.randint(60, 200))
+        for copy in range(2):
+            text[rng.randrange(len(text))] = f"edit{copy}"
+            rows.append((2 * pair + copy, " ".join(text)))
+    rows += [(i, " ".join(rng.choices(words, k=80))) for i in range(120, 600)]
+    out = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=4).collect()
+    shard = {r["doc_id"]: r["shard"] for r in out}
+    assert [i for i in range(0, 120, 2) if shard[i] != shard[i + 1]] == []
+
+
 def test_packing_round_trip(texts_table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     out = packing.pack(texts_table, path, capacity=64).collect()
@@ -255,6 +270,19 @@ def test_quality_of_made_up_junk(spark):
     assert 0 <= out[900] == out[901] <= 1
 
 
+def test_a_repeated_labelled_id_counts_once(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(500)] + [(2, "## !!")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
+    counted = []
+    fit = quality.Scorer.__init__
+    quality.Scorer.__init__ = lambda self, vectors, pooled, known: (counted.append(len(known)), fit(self, vectors, pooled, known))[1]
+    try:
+        quality.train(docs, labels)
+    finally:
+        quality.Scorer.__init__ = fit
+    assert counted == [2]
+
+
 def test_captures_follow_the_list_of_their_day(spark):
     log = [("Bad.example", 10, True), ("bad.example", 20, False), ("bad.example", 30, True), ("bad.example", 35, True),
            ("sub.ok.example", 0, True), (None, 5, True)]
