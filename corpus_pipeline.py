@@ -8,7 +8,7 @@ Parquet and read again for the next.  All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.llm import decontamination, jaccard, packing, quality, suffixes
@@ -16,10 +16,18 @@ from daybatch.llm.queries import GOOD_QUALITY, default_tokenizer, held_out, read
 from daybatch.session import checkpoint_root, new_run_id
 
 
+def columns_of(docs: DataFrame) -> list[Column]:
+    """All columns in order, whatever characters their names have."""
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without any label to learn from, all stay."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    scored = quality.score(docs, quality.train(docs, labels), docs.columns)
+    scorer = quality.train(docs, labels)
+    if scorer is None:
+        return docs
+    scored = quality.score(docs, scorer, docs.columns)
     return scored.where(F.col("score") >= GOOD_QUALITY).select("document.*")
 
 
@@ -29,7 +37,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     Rows with the same id stay or go together.
     """
     groups = jaccard.near_duplicates(docs, [])
-    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(columns_of(docs))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +50,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     cut = suffixes.remove_repeats(docs, others)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
     new = cut.select("document.*", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")).alias("text"))
-    return new.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return new.withColumn("n_chars", F.length("text").cast("long")).select(columns_of(docs))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
