@@ -8,12 +8,14 @@ whole row in table order (NULL lowest).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.functions.dates import epoch_to_timestamp
 from daybatch.operators.columns import AUDIT_COLUMNS
-from daybatch.operators.versions import latest_per_key, version_struct, with_neighbour
+from daybatch.operators.versions import latest_per_key, number_ties, version_struct, with_neighbour
 from daybatch.sources.tables import read_table
 
 # The 37 business columns of the product source, in table order.
@@ -142,6 +144,12 @@ def _seconds(c: str) -> Column:
     return F.when(lm > MILLIS_THRESHOLD, F.floor(lm / 1000)).otherwise(lm).cast("bigint")
 
 
+def _in_order(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of each version with what puts versions in order: ``__t``, ``hive_create_at`` and ``__n``."""
+    numbered = number_ties(log.withColumn("__t", _seconds("last_modified")), ["product_id", "__t", "hive_create_at"], "__n")
+    return numbered.select("product_id", "__t", "hive_create_at", "__n", *columns)
+
+
 # Product attributes whose history is kept as validity intervals.
 TRACKED_COLUMNS = ("title", "price", "cost", "mktprice", "disabled", "marketable", "visibility")
 
@@ -149,11 +157,11 @@ TRACKED_COLUMNS = ("title", "price", "cost", "mktprice", "disabled", "marketable
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of tracked product attributes from the raw change log."""
     log = product_log(spark, data_dir).where(F.col("product_id").isNotNull() & F.col("last_modified").isNotNull())
-    timed = log.withColumn("__t", _seconds("last_modified"))
+    timed = _in_order(log, TRACKED_COLUMNS)
     tracked = F.struct(*[_q(c) for c in TRACKED_COLUMNS])
-    marked = with_neighbour(timed, "product_id", "__t", ["hive_create_at"], tracked, "__before")
+    marked = with_neighbour(timed, "product_id", "__t", ["hive_create_at", "__n"], tracked, "__before")
     starts = marked.where(F.col("__before").isNull() | ~tracked.eqNullSafe(F.col("__before"))).drop("__before")
-    periods = with_neighbour(starts, "product_id", "__t", ["hive_create_at"], F.col("__t"), "__next", after=True)
+    periods = with_neighbour(starts, "product_id", "__t", ["hive_create_at", "__n"], F.col("__t"), "__next", after=True)
     periods = periods.withColumn("valid_from", epoch_to_timestamp("__t")).withColumn("valid_to", epoch_to_timestamp("__next"))
     return periods.select(
         "product_id", *TRACKED_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
@@ -165,8 +173,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     log = product_log(spark, data_dir).where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("last_modified").isNotNull()
     )
-    timed = log.withColumn("__t", _seconds("last_modified"))
-    paired = with_neighbour(timed, "product_id", "__t", ["hive_create_at"], F.col("price"), "old_price")
+    paired = with_neighbour(_in_order(log, ["price"]), "product_id", "__t", ["hive_create_at", "__n"], F.col("price"), "old_price")
     changed = paired.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
     pct = F.when(
         F.col("old_price") != 0,

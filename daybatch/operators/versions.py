@@ -56,6 +56,15 @@ def version_window(keys: Sequence[str], columns: Sequence[str], order_by: Sequen
     return Window.partitionBy(*[_q(k) for k in keys]).orderBy(*order)
 
 
+def number_ties(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the place of each row among those equal in ``keys``, by the whole row with NULL lowest.
+
+    Afterwards ``keys`` and ``name`` put the rows in order, so later steps can do
+    without the other columns.
+    """
+    return df.withColumn(name, F.row_number().over(version_window(keys, df.columns, [])))
+
+
 def with_neighbour(df: DataFrame, key: str, seconds: str, order_by: Sequence[str], value: Column, name: str,
                    after: bool = False, span: int = 86_400) -> DataFrame:
     """Add ``name``: ``value`` of the version before (or ``after``) each one of its key, NULL at the end.
