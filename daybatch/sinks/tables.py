@@ -171,7 +171,7 @@ def write_partitions(
     replaced: list[str] = []
     try:
         rows = _write_version(df, table, folder, batch_dates, rows_per_file, rebalance)
-        written = _written_partitions(spark, table, folder)
+        written = written_partitions(spark, table, folder)
         known = {value: place for (value,), place in versions.partition_locations(spark, table.name).items()}
         _switch_partitions(spark, table, written, known)
         if replace == "table":
@@ -254,7 +254,7 @@ def write_outcomes(df: DataFrame, outcome: str, tables: Mapping[str, TableRef])
             fs.mkdirs(hadoop.Path(folders[name]).getParent())
             if not fs.rename(part, hadoop.Path(folders[name])):
                 raise OSError(f"cannot move {part.toString()} to {folders[name]}")
-            written[name] = _written_partitions(spark, table, folders[name])
+            written[name] = written_partitions(spark, table, folders[name])
             known[name] = {value: place for (value,), place in versions.partition_locations(spark, table.name).items()}
             _switch_partitions(spark, table, written[name], known[name])
             spark.sql(f"REFRESH TABLE {quote_table(table.name)}")
@@ -270,7 +270,7 @@ def _partition(table: TableRef, value: str) -> str:
     return f"PARTITION ({quote_ident(table.pt_key)} = {sql_string(value)})"
 
 
-def _written_partitions(spark: SparkSession, table: TableRef, folder: str) -> dict[str, str]:
+def written_partitions(spark: SparkSession, table: TableRef, folder: str) -> dict[str, str]:
     """Partition values that one write produced, with their folders."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)

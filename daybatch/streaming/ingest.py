@@ -3,9 +3,10 @@
 Sources are file streams with a checkpoint, so a restarted query resumes after
 the last committed micro-batch.  Raw tables only grow: each micro-batch has
 partitions of its own in a table made by ``create_stream_table``, and a replay
-after a failure replaces exactly those.  Current tables are upserted: the key
-buckets or days that a micro-batch touches are rebuilt from their contents plus
-the batch, and a replay changes nothing.
+after a failure replaces exactly those.  Current tables work the same way: a
+micro-batch writes the rows it changes and nothing else, and ``current_products``
+and ``current_counts`` merge them when they are read.  ``folding`` turns many
+small partitions into few.
 """
 
 from __future__ import annotations
@@ -20,21 +21,14 @@ from pyspark.sql import types as T
 from daybatch.functions.dates import business_date
 from daybatch.operators.columns import audit_columns
 from daybatch.operators.versions import latest_per_key
-from daybatch.sinks.tables import TableRef, create_table, quote_ident, quote_table, sql_string, write_partitions
-from daybatch.sinks.versions import remove_unused
+from daybatch.sinks.tables import TableRef, create_table, quote_ident, quote_table, sql_string
 from daybatch.sources.landed import STOCK_SCHEMA, parse_csv_lines
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 FILES_PER_BATCH = 100
-KEEP_REPLACED_SECONDS = 3600.0  # replaced versions stay this long for queries that still read them
 MICRO_BATCH = "micro_batch"
 
 
-def _present_values(df: DataFrame, column: str) -> list:
-    # Distinct partition values of one micro-batch: a handful of metadata values.
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
 # ------------------------------------------------------------ tables that only grow
 
 
@@ -43,6 +37,11 @@ def create_stream_table(spark: SparkSession, name: str, schema: T.StructType, lo
     return create_table(spark, name, schema, location, pt_key, outer_key=MICRO_BATCH)
 
 
+def stream_name(checkpoint: str) -> str:
+    """Short name of the stream that has this checkpoint folder."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+
 def append_batch(rows: DataFrame, table: TableRef, checkpoint: str, batch_id: int) -> None:
     """Add the rows of one micro-batch to ``table``; stored rows are neither read nor written.
 
@@ -50,11 +49,10 @@ def append_batch(rows: DataFrame, table: TableRef, checkpoint: str, batch_id: in
     partitions, so a micro-batch that is written again replaces its first try.
     """
     spark = rows.sparkSession
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     columns = [c for c in spark.table(table.name).columns if c != MICRO_BATCH]
     spark.sql(
         f"INSERT OVERWRITE TABLE {quote_table(table.name)} "
-        f"PARTITION ({MICRO_BATCH} = {sql_string(f'{stream}-{batch_id}')}, {quote_ident(table.pt_key)}) SELECT * FROM {{rows}}",
+        f"PARTITION ({MICRO_BATCH} = {sql_string(f'{stream_name(checkpoint)}-{batch_id}')}, {quote_ident(table.pt_key)}) SELECT * FROM {{rows}}",
         rows=rows.select(*columns).hint("rebalance", table.pt_key),
     )
 
@@ -137,51 +135,47 @@ def start_order_line_ingest(spark: SparkSession, source: str, schema: T.StructTy
     ).start()
 
 
-# ------------------------------------------------------------ product upsert
+# ------------------------------------------------------------ current products
 
 
 def start_product_upsert(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
-                         version_order: Sequence[str], buckets: int = DEFAULT_BUCKETS, files_per_batch: int = FILES_PER_BATCH,
-                         keep_replaced_seconds: float = KEEP_REPLACED_SECONDS):
-    """Keep a current-products table (bucketed by product_id) at the newest version
-    per product.  A late or replayed row never overwrites a newer version,
-    because each touched bucket is rebuilt as the newest version of its stored
-    and incoming rows."""
+                         version_order: Sequence[str], buckets: int = DEFAULT_BUCKETS, files_per_batch: int = FILES_PER_BATCH):
+    """Stream product versions into a table from ``create_stream_table``, for ``current_products``.
+
+    A micro-batch adds its newest version per product, dealt into ``buckets``, so
+    it writes in proportion to its own rows however large the table is.
+    """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.rstrip("/") + "/*")
-    columns = [c for c in spark.table(table.name).columns if c != table.pt_key]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.where(F.col("product_id").isNotNull()).withColumn(
-            table.pt_key, F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("string")
-        )
-        incoming.persist()
-        touched = _present_values(incoming, table.pt_key)
-        stored = batch.sparkSession.table(table.name).where(F.col(table.pt_key).isin(touched))
-        both = stored.unionByName(incoming.select(*columns, table.pt_key))
-        newest = latest_per_key(both.drop(table.pt_key), ["product_id"], version_order).withColumn(
-            table.pt_key, F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("string")
-        )
-        if touched:
-            write_partitions(newest.select(*columns, table.pt_key), table, [str(t) for t in touched], rebalance=True)
-            remove_unused(batch.sparkSession, table.name, table.location, keep_replaced_seconds)
-        incoming.unpersist()
+        bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("string")
+        newest = latest_per_key(batch, ["product_id"], version_order)
+        append_batch(newest.withColumn(table.pt_key, bucket), table, checkpoint, batch_id)
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
 
 
+def current_products(rows: DataFrame, version_order: Sequence[str]) -> DataFrame:
+    """The newest version of each product among the rows of a stream table.
+
+    A late or repeated version never hides a newer one.
+    """
+    columns = [c for c in rows.columns if c != MICRO_BATCH]
+    return latest_per_key(rows.select(*columns, MICRO_BATCH), ["product_id"], version_order)
+
+
 # ------------------------------------------------------------ running counts
 
 
 def start_daily_order_counts(spark: SparkSession, source: str, schema: T.StructType, table: TableRef, checkpoint: str,
-                             files_per_batch: int = FILES_PER_BATCH,
-                             keep_replaced_seconds: float = KEEP_REPLACED_SECONDS):
-    """Running order counts and amounts per business date of creation and shop.
+                             files_per_batch: int = FILES_PER_BATCH):
+    """Running order counts and amounts per business date of creation and shop, for ``current_counts``.
 
     A stateful streaming aggregation without a watermark: late orders update
-    their day's counts whenever they arrive.  Each micro-batch rewrites only
-    the days whose counts changed.
+    their day's counts whenever they arrive.  A micro-batch adds the counts that
+    it changed, to a table from ``create_stream_table``.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.rstrip("/") + "/*")
     counts = (
@@ -196,21 +190,15 @@ def start_daily_order_counts(spark: SparkSession, source: str, schema: T.StructT
             F.coalesce(F.col("total_amount").cast("decimal(30,3)"), F.lit(0).cast("decimal(30,3)")).alias("total_amount"),
             F.coalesce(F.col("order_date"), F.lit("unknown")).alias(table.pt_key),
         )
-        changed.persist()
-        days = _present_values(changed, table.pt_key)
-        stored = batch.sparkSession.table(table.name).where(F.col(table.pt_key).isin(days))
-        # shop_id may be NULL: compare keys NULL-safely.
-        kept = stored.alias("s").join(
-            changed.select("order_date", "shop_id").alias("c"),
-            (F.col("s.order_date").eqNullSafe(F.col("c.order_date")))
-            & (F.col("s.shop_id").eqNullSafe(F.col("c.shop_id"))),
-            "left_anti",
-        )
-        if days:
-            write_partitions(kept.unionByName(changed), table, [str(d) for d in days], rebalance=len(days) > 1)
-            remove_unused(batch.sparkSession, table.name, table.location, keep_replaced_seconds)
-        changed.unpersist()
+        append_batch(changed, table, checkpoint, batch_id)
 
     return counts.writeStream.outputMode("update").foreachBatch(commit).option(
         "checkpointLocation", checkpoint
     ).trigger(availableNow=True).start()
+
+
+def current_counts(rows: DataFrame) -> DataFrame:
+    """The counts of each date and shop as the newest micro-batch with them left them."""
+    batch = F.substring_index(F.col(MICRO_BATCH), "-", -1).cast("bigint")
+    newest = rows.groupBy("order_date", "shop_id").agg(F.max(F.struct(batch.alias("batch"), F.struct("*").alias("row"))).alias("newest"))
+    return newest.select("newest.row.*")

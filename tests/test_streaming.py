@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybatch.jobs.raw import raw_schema
-from daybatch.sinks.tables import Warehouse, create_table
+from daybatch.sinks.tables import Warehouse
+from daybatch.sinks.versions import partition_locations
 from daybatch.sources.landed import STOCK_SCHEMA
 from daybatch.streaming import ingest
+from daybatch.streaming.folding import fold_batches
 
 STOCK_TABLE = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *STOCK_SCHEMA.fields,
@@ -107,11 +109,17 @@ def test_upsert_keeps_the_newest_version(spark, tmp_path, monkeypatch):
     source = str(tmp_path / "products")
     write_parts(spark, source, PRODUCTS, [[(1, 10, "a"), (2, 10, "b")], [(1, 30, "c"), (None, 5, "x")], [(1, 20, "late")]])
     table = new_table(spark, "curated.products", T.StructType([*PRODUCTS.fields, T.StructField("bucket", T.StringType())]),
-                      create_table, pt_key="bucket")
-    stop_after_write(monkeypatch, "write_partitions")
+                      pt_key="bucket")
+    stop_after_write(monkeypatch, "append_batch")
     run_twice(lambda: ingest.start_product_upsert(spark, source, PRODUCTS, table, str(tmp_path / "cp"), ["last_modified"],
                                                   files_per_batch=1))
-    assert sorted(tuple(r)[:3] for r in spark.table(table.name).collect()) == [(1, 30, "c"), (2, 10, "b")]
+    def current():
+        return sorted(tuple(r)[:3] for r in ingest.current_products(spark.table(table.name), ["last_modified"]).collect())
+
+    assert current() == [(1, 30, "c"), (2, 10, "b")]
+    assert spark.table(table.name).count() == 4  # a micro-batch adds its own rows only
+    fold_batches(spark, table, str(tmp_path / "cp"), lambda rows: ingest.current_products(rows, ["last_modified"]))
+    assert current() == [(1, 30, "c"), (2, 10, "b")] and spark.table(table.name).count() == 2
 
 
 def test_daily_counts_count_each_order_once(spark, tmp_path, monkeypatch):
@@ -122,8 +130,32 @@ def test_daily_counts_count_each_order_once(spark, tmp_path, monkeypatch):
         T.StructField("n_orders", T.LongType()), T.StructField("total_amount", T.DecimalType(30, 3)),
         T.StructField("day", T.StringType()),
     ])
-    table = new_table(spark, "curated.counts", schema, create_table, pt_key="day")
-    stop_after_write(monkeypatch, "write_partitions")
+    table = new_table(spark, "curated.counts", schema, pt_key="day")
+    stop_after_write(monkeypatch, "append_batch")
     run_twice(lambda: ingest.start_daily_order_counts(spark, source, ORDERS, table, str(tmp_path / "cp"), files_per_batch=1))
-    got = {(r["order_date"], r["shop_id"]): (r["n_orders"], int(r["total_amount"])) for r in spark.table(table.name).collect()}
-    assert got == {("20240101", 1): (2, 5), ("20240101", None): (1, 0), ("20240102", 1): (1, 1)}
+    for _ in range(2):
+        rows = ingest.current_counts(spark.table(table.name)).collect()
+        got = {(r["order_date"], r["shop_id"]): (r["n_orders"], int(r["total_amount"])) for r in rows}
+        assert got == {("20240101", 1): (2, 5), ("20240101", None): (1, 0), ("20240102", 1): (1, 1)}
+        fold_batches(spark, table, str(tmp_path / "cp"), ingest.current_counts)
+
+
+def test_folding_keeps_every_row_and_repairs_a_stopped_run(spark, tmp_path):
+    source, checkpoint = str(tmp_path / "lines"), str(tmp_path / "cp")
+    write_parts(spark, source, LINES, [[(1, 1704067200)], [(2, 1704067200), (3, None)], [(4, 1704067200)], [(4, 1704067200)]])
+    table = new_table(spark, "raw.folded", raw_schema(LINES))
+    ingest.start_order_line_ingest(spark, source, LINES, table, checkpoint, "load", files_per_batch=1).awaitTermination()
+
+    def lines():
+        return sorted((r["line_id"], r["pt"]) for r in spark.table(table.name).collect())
+
+    before, folders = lines(), partition_locations(spark, table.name)
+    # a micro-batch that was written but not committed is left alone
+    first = spark.table(table.name).where("line_id = 1").drop(ingest.MICRO_BATCH)
+    ingest.append_batch(spark.createDataFrame(first.collect(), first.schema), table, checkpoint, 9)
+    assert fold_batches(spark, table, checkpoint) == {"20240101": 4}
+    assert lines() == sorted([*before, (1, "20240101")])
+    assert len(partition_locations(spark, table.name)) == 3
+    (values, place), *_ = [x for x in folders.items() if x[0][0].endswith("-0")]
+    spark.sql(f"ALTER TABLE {table.name} ADD PARTITION (micro_batch = '{values[0]}', pt = '{values[1]}') LOCATION '{place}'")
+    assert fold_batches(spark, table, checkpoint) == {} and lines() == sorted([*before, (1, "20240101")])
