@@ -34,6 +34,7 @@ from daybatch.session import reliable_checkpoint
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"  # no phrase reaches over one of these
 BLOCK_BYTES = 1 << 22  # of text; a partition of counts has what about as much text sends
 NO_LANGUAGE = "und"
+SLICES = 64
 
 BREAK_BYTES = texts.byte_table(lambda b: b in BREAKS)
 PHRASE_BYTES = texts.byte_table(lambda b: b not in BREAKS and b not in b"\x20\x09")
@@ -221,8 +222,11 @@ def collocations(
     inside = inside.groupBy("lang", "phrase").agg(F.max("whole").alias("whole"))
     covered = F.coalesce(100 * F.col("whole") >= covered_percent * F.col("a").cast("decimal(19,0)"), F.lit(False))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.join(inside, ["lang", "phrase"], "left").where(~covered).withColumn("rank", F.row_number().over(best))
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    # the best of each slice come first, so no task ranks all phrases of a language
+    near = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SLICES))).orderBy(*order)
+    best = scored.join(inside, ["lang", "phrase"], "left").where(~covered).withColumn("rank", F.row_number().over(near))
+    ranked = best.where(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
