@@ -158,8 +158,8 @@ def train(labelled: DataFrame, sample: int = 8000) -> ByteNetwork | None:
     """Fit the network on ``text`` and ``lang``; None without any labelled text.
 
     About ``sample`` texts count, copies once.  Each language gives its first
-    ones in the order of a hash, up to the same number, and rare languages give
-    all they have.  One window from a random place of each text counts.
+    ones in the order of a hash, up to about the same number; as texts are dealt
+    over slices that give equally many, rare languages give nearly all they have.  One window from a random place of each text counts.
     """
     known = labelled.where("text <> '' and lang is not null").select("text", "lang")
     order = F.xxhash64("text", "lang")

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column) -> Column:
-    """Host of a URL in lower case, without user, port and final dot; NULL if there is none."""
-    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@\s]+)", 1)
+    """Host of a URL in lower case, without user, port and final dot; NULL if there is none.
+
+    An IPv6 address keeps its brackets.
+    """
+    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]/?#@\s]+\]|[^/?#:@\s\[]+)", 1)
     return F.nullif(F.rtrim(F.lower(host), F.lit(".")), F.lit(""))
 
 

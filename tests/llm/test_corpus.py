@@ -295,6 +295,12 @@ def test_captures_follow_the_list_of_their_day(spark):
     assert {i for i, allowed in out.items() if not allowed} == {2, 4, 9} and len(out) == 10
 
 
+def test_hosts_of_odd_urls(spark):
+    hosts = {"http://[2001:db8::1]:80/x": "[2001:db8::1]", "https://u:p@A.example.:8/": "a.example", "http:///x": None, "mailto:a@b": None}
+    table = spark.createDataFrame([(u,) for u in hosts], "url string")
+    assert {r[0]: r[1] for r in table.select("url", urls.host_of(F.col("url"))).collect()} == hosts
+
+
 def test_empty_tables(texts_table):
     none = texts_table.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
