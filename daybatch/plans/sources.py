@@ -45,7 +45,7 @@ def database_query(config: LoadConfig, policy: LoadPolicy, batch_date: str) -> s
 
 def database_source(spark: SparkSession, config: LoadConfig, policy: LoadPolicy, batch_date: str, connection: Connection) -> DataFrame:
     """Rows that the database selects; with a ``split_column``, read in ranges by as many tasks as ``num_partitions`` says."""
-    query, options = database_query(config, policy, batch_date), dict(config.options)
+    query, options = database_query(config, policy, batch_date), dict(config.file_options)
     split, tasks = (options.pop(name, None) for name in SPLIT_OPTIONS)
     connection = connection.with_options(options)
     if split is None:
@@ -56,8 +56,8 @@ def database_source(spark: SparkSession, config: LoadConfig, policy: LoadPolicy,
 def file_source(spark: SparkSession, config: LoadConfig, target: str, pt_key: str, batch_date: str, root: str) -> DataFrame:
     """The batch's files with the target's columns, less those that the load adds."""
     schema = spark.table(target).drop(*AUDIT_COLUMNS, pt_key).schema
-    options = {k: v for k, v in config.options.items() if k != "file_type"}
-    kind = (config.options.get("file_type") or "csv").strip().lower()
+    options = {k: v for k, v in config.file_options.items() if k != "file_type"}
+    kind = (config.file_options.get("file_type") or "csv").strip().lower()
     return dated_path_scan(spark, root, config.source_table, batch_date, kind, schema, **options)
 
 

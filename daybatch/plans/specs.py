@@ -286,7 +286,7 @@ class LoadConfig:
     source_type: str
     source_table: str
     target_table: str
-    options: dict
+    file_options: dict
     vault_folder: str | None = None
 
     @property
