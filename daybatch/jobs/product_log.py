@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybatch.functions.dates import epoch_to_timestamp
+from daybatch.functions.dates import DEFAULT_OFFSET_HOURS, SECONDS_PER_DAY, day_to_key, epoch_to_timestamp, key_to_date
 from daybatch.operators.columns import AUDIT_COLUMNS
 from daybatch.operators.versions import latest_per_key, number_ties, version_struct, with_neighbour
 from daybatch.sources.tables import read_table
@@ -30,6 +30,7 @@ PRODUCT_COLUMNS = (
 VERSION_ORDER = ("last_modified", "hive_create_at")
 # Change times above this are milliseconds and are scaled down to seconds.
 MILLIS_THRESHOLD = 100000000000
+SECONDS_PER_HOUR = 3600
 
 
 def product_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +189,42 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def availability(log: DataFrame, first: str, last: str) -> DataFrame:
+    """For how many seconds of each business date every product was in stock.
+
+    A version holds until the next one of its product, the newest until ``last``
+    ends; of several at one moment the last in order counts.  Its time is cut at
+    midnight and added up per date.  Stock is known where neither the stock nor the
+    frozen stock is NULL.
+    """
+    known = log.where(F.col("product_id").isNotNull() & F.col("last_modified").isNotNull())
+    timed = latest_per_key(known.withColumn("__t", _seconds("last_modified")), ["product_id", "__t"], ["hive_create_at"])
+    slim = timed.select("product_id", "__t", "store", "store_freeze")
+    held = with_neighbour(slim, "product_id", "__t", [], F.col("__t"), "__next", after=True)
+
+    def local(seconds: Column) -> Column:
+        return seconds + DEFAULT_OFFSET_HOURS * SECONDS_PER_HOUR
+
+    start, end = (F.unix_date(key_to_date(F.lit(d))).cast("bigint") * SECONDS_PER_DAY for d in (first, last))
+    begin = F.greatest(local(F.col("__t")), start)
+    stop = F.least(F.coalesce(local(F.col("__next")), end + SECONDS_PER_DAY), end + SECONDS_PER_DAY)
+    clipped = held.select("*", begin.alias("begin"), stop.alias("stop")).where("begin < stop")
+    days = F.sequence(F.floor(F.col("begin") / SECONDS_PER_DAY), F.floor((F.col("stop") - 1) / SECONDS_PER_DAY))
+    daily = clipped.withColumn("day", F.explode(days))
+    low = F.col("day") * SECONDS_PER_DAY
+    spent = F.least("stop", low + SECONDS_PER_DAY) - F.greatest("begin", low)
+    free = F.col("store") - F.col("store_freeze")
+    return daily.groupBy("product_id", day_to_key("day").alias("business_date")).agg(
+        F.sum(F.when(free.isNotNull(), spent).otherwise(0)).alias("seconds_known"),
+        F.sum(F.when(free > 0, spent).otherwise(0)).alias("seconds_in_stock"),
+    )
+
+
+def product_availability_daily(spark: SparkSession, data_dir: str, first: str = "20240101", last: str = "20240121") -> DataFrame:
+    """For how much of each business day every product was in stock, from the raw change log."""
+    return availability(product_log(spark, data_dir), first, last)
+
+
 def _cols(prefix: str = "", cols=PRODUCT_COLUMNS) -> str:
     return ", ".join(f"{prefix}{c}" for c in cols)
 
@@ -265,3 +302,16 @@ SELECT product_id, make_timestamp(t * 1000000) AS changed_at, old_price, price A
                                      / CAST(old_price AS DOUBLE) * 100.0 END AS pct_change
 FROM p WHERE old_price IS NOT NULL AND old_price <> price
 """
+
+PRODUCT_AVAILABILITY_DAILY_SQL = _TIMED_SQL.format(where="product_id IS NOT NULL AND last_modified IS NOT NULL") + """
+, v AS (SELECT product_id, t + 28800 AS t, store - store_freeze AS free FROM o
+        QUALIFY row_number() OVER (PARTITION BY product_id, t ORDER BY rn DESC) = 1),
+h AS (SELECT *, coalesce(lead(t) OVER (PARTITION BY product_id ORDER BY t), 1705881600) AS stop FROM v),
+d AS (SELECT epoch(day)::BIGINT AS low, strftime(day, '%Y%m%d') AS business_date
+      FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-01-21', INTERVAL 1 DAY) g(day)),
+s AS (SELECT product_id, business_date, free, least(stop, low + 86400) - greatest(t, low) AS spent
+      FROM h JOIN d ON t < low + 86400 AND stop > low)
+SELECT product_id, business_date, coalesce(sum(spent) FILTER (WHERE free IS NOT NULL), 0)::BIGINT AS seconds_known,
+       coalesce(sum(spent) FILTER (WHERE free > 0), 0)::BIGINT AS seconds_in_stock
+FROM s WHERE spent > 0 GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from daybatch.jobs import product_log
 from daybatch.operators.graph import connected_components
 from daybatch.operators.versions import with_neighbour
 from daybatch.sinks.tables import Warehouse, compact_partitions, create_table, partition_inventory, write_partitions
@@ -59,3 +60,13 @@ def test_long_quoted_line_and_open_quote(spark):
     got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(split_fields("line")).collect()]
     assert got[0] == ['a,"b"'] * 6000
     assert got[1:] == [["S1", '"P,2,5'], ["", "x", ""], ['a"b', "c"]]
+
+
+def test_availability_is_cut_at_midnight_and_skips_unknown_stock(spark):
+    noon = 1704081600  # of 2024-01-01 at UTC+8
+    rows = [(1, noon, 1, 5, 0), (1, noon + 86400, 1, 5, 5), (1, noon + 90000, 1, None, 0), (1, noon + 90000, 2, 3, 1), (2, noon, 1, None, 1), (None, noon, 1, 1, 0), (3, None, 1, 1, 0)]
+    log = spark.createDataFrame(rows * 2, "product_id bigint, last_modified bigint, hive_create_at bigint, store bigint, store_freeze bigint")
+    found = {(r[0], r[1]): (r[2], r[3]) for r in product_log.availability(log, "20240101", "20240102").collect()}
+    assert found == {
+        (1, "20240101"): (43200, 43200), (1, "20240102"): (86400, 86400 - 3600), (2, "20240101"): (0, 0), (2, "20240102"): (0, 0),
+    }
