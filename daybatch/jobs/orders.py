@@ -183,15 +183,17 @@ def order_lines_product_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the product version in force when its order was created."""
     from daybatch.jobs.product_log import VERSION_ORDER
     from daybatch.operators.asof import asof_latest
-    from daybatch.operators.versions import version_struct
+    from daybatch.operators.versions import latest_per_key
 
     lines = read_table(spark, data_dir, "oms_order_lines").select("line_id", "order_id", "product_id",
                                                                    F.col("price").alias("line_price"))
     orders = read_table(spark, data_dir, "oms_orders").select("order_id", "createtime")
     known = lines.join(orders, "order_id")
     log = read_table(spark, data_dir, "ods_product_log")
-    version = version_struct(log.columns, VERSION_ORDER)
-    matched = asof_latest(known, log, "line_id", ["product_id"], "createtime", "last_modified", version, match_name="v")
+    # one version per product and moment, so that two columns are enough from here on
+    versions = latest_per_key(log, ["product_id", "last_modified"], VERSION_ORDER).select("product_id", "last_modified", "price")
+    version = F.struct("last_modified", "price")
+    matched = asof_latest(known, versions, "line_id", ["product_id"], "createtime", "last_modified", version, match_name="v")
     vprice = F.col("v.price")
     return matched.select(
         "line_id",
