@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,8 +162,16 @@ def backfill(
     return LoadResult(table, written.rows, dates, _lost(obs))
 
 
+def _observed(obs: Observation) -> dict | None:
+    """What was counted during a finished write; None where Spark left the counted part out, as it gave no rows."""
+    try:
+        return obs.get
+    except Py4JJavaError:
+        return None
+
+
 def _lost(obs: Observation) -> dict:
-    return {k[5:]: int(v or 0) for k, v in obs.get.items() if k.startswith("lost_") and v}
+    return {k[5:]: int(v or 0) for k, v in (_observed(obs) or {}).items() if k.startswith("lost_") and v}
 
 
 # ------------------------------------------------------------------ curated loads
@@ -299,4 +308,6 @@ def merge_snapshot(
         snapshot = mapped_delta
     ref = ensure_target(spark, spec, target, location, snapshot)
     written = write_partitions(snapshot, ref, [batch_date])
-    return LoadResult(target, written.rows, [batch_date], _lost(obs), int(rejected.get.get("rejected", 0)))
+    counts = _observed(rejected)
+    without_key = window.where(null_key).count() if counts is None else int(counts.get("rejected") or 0)
+    return LoadResult(target, written.rows, [batch_date], _lost(obs), without_key)

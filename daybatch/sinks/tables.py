@@ -54,6 +54,11 @@ class Warehouse:
         db, tbl = _split(name)
         return f"{db}_{self.env}.{tbl}"
 
+    def spec_name(self, table_id: str) -> str:
+        """The ``db.table`` name whose ``table_id`` this is."""
+        db, tbl = _split(table_id)
+        return f"{db.removesuffix('_' + self.env)}.{tbl}"
+
     def location(self, name: str, template: str | None = None) -> str:
         if template:
             path = template.replace("${ENV_NAME}", self.env)

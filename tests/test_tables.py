@@ -120,6 +120,19 @@ def test_merge_day_by_day_equals_one_shot(spark, small_dir):
     assert stepwise == oneshot
 
 
+def test_merge_without_keyed_changes_keeps_the_snapshot(spark, small_dir):
+    spec = load_spec(spark, small_dir, "curated_products_current")
+    wh = Warehouse(spark)
+    wh.ensure_database(spec.target.table_name)
+    target, loc = wh.table_id(spec.target.table_name), wh.location(spec.target.table_name)
+    log = read_table(spark, small_dir, "ods_product_log").where("pt = '20240119'")
+    first = merge_snapshot(spark, spec, log, target, loc, "20240119", PRODUCT_VERSION_ORDER)
+    no_key = log.limit(3).withColumns({"product_id": F.lit(None).cast("long"), "pt": F.lit("20240120")})
+    for day, source, rejected in (("20240120", no_key, 3), ("20240121", log.where("pt > '20240120'"), 0)):
+        result = merge_snapshot(spark, spec, source, target, loc, day, PRODUCT_VERSION_ORDER)
+        assert (result.rows, result.rejected, result.lost) == (first.rows, rejected, {})
+
+
 def test_jdbc_parallel_scan_reads_every_row_once(spark):
     # Made-up ids 0..99 plus a NULL id, read in 10 ranges from an in-process Derby database.
     conn = Connection("jdbc:derby:memory:rangetest;create=true", "org.apache.derby.jdbc.EmbeddedDriver")
