@@ -104,15 +104,36 @@ def measure(documents: DataFrame, carry: list[str]) -> DataFrame:
     )
 
 
-def order_rules(documents: DataFrame, rules: list[Rule], sample: int = 2000) -> list[Rule]:
-    """The rules by rejected share per second, most first, as about ``sample`` of the ``documents`` show them."""
+def _seconds(rows: DataFrame, value: Column, repeats: int) -> float:
+    """The shorter of two runs that compute ``value`` ``repeats`` times for each row."""
+    times = []
+    again = rows.withColumn("again", F.explode(F.array_repeat(F.lit(0), repeats)))
+    for _ in range(2):
+        began = time.perf_counter()
+        again.agg(F.count(F.when(value, 1))).first()
+        times.append(time.perf_counter() - began)
+    return min(times)
+
+
+def order_rules(documents: DataFrame, rules: list[Rule], sample: int = 2000, repeats: int = 5) -> list[Rule]:
+    """The rules by rejected share per second, most first, as about ``sample`` of the ``documents`` show them.
+
+    Each rule runs ``repeats`` times for every row of one job, and the time of the
+    same job without a rule is taken off, so that starting a job doesn't count.
+    Differences below a millisecond are noise and count as one.
+    """
     fraction = min(1.0, sample / max(documents.count(), 1))
     some = reliable_checkpoint(measure(documents.sample(fraction, seed=1), []).drop("document"))
+    shares = some.agg(
+        F.count("*").alias("n"), *[F.count(F.when(rule.rejects, 1)).alias(f"r{i}") for i, rule in enumerate(rules)]
+    ).first()
+    # the text is read in the empty run too
+    idle = _seconds(some, F.col("text").isNull(), repeats)
     gain = {}
-    for rule in rules:
-        began = time.perf_counter()
-        share = some.agg(F.avg(F.coalesce(rule.rejects, F.lit(False)).cast("double")).alias("share")).first()["share"]
-        gain[rule.name] = (share or 0.0) / (time.perf_counter() - began)
+    for i, rule in enumerate(rules):
+        # a rule that rejects nothing comes last whatever it costs
+        cost = max(_seconds(some, rule.rejects, repeats) - idle, 0.001) if shares[f"r{i}"] else 1.0
+        gain[rule.name] = shares[f"r{i}"] / max(shares["n"], 1) / cost
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 

@@ -141,6 +141,7 @@ def test_rule_counts_match_plain_counts(unique_table):
         row = got[i]
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
         assert (row["n_lines"], row["n_dup_lines"]) == (len(lines), len(lines) - len(set(lines)))
+        assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text or ""))
 
 
 def test_rule_order_never_changes_the_verdict(unique_table):
@@ -152,6 +153,18 @@ def test_rule_order_never_changes_the_verdict(unique_table):
     assert kept[0] == kept[1] == kept[2]
 
 
+def test_rules_run_by_rejection_per_cost(spark):
+    rows = [(i, "some words of a text that was made up " * 500 + str(i)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    dear = F.length(F.regexp_replace(F.regexp_replace("text", r"[^\p{L}]+", "-"), r"\p{L}", "")) > 0
+    known = [
+        rules.Rule("never", F.col("n_words") < 0),
+        rules.Rule("dear", dear),
+        rules.Rule("cheap", F.col("n_words") > 10),
+    ]
+    assert [rule.name for rule in rules.order_rules(table, known)] == ["cheap", "dear", "never"]
+
+
 def test_shards_are_even_and_keep_copies_together(texts_table):
     out = sharding.assign_shards(texts_table, shards=4).collect()
     assert len(out) == texts_table.count()
