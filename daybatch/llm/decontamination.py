@@ -8,9 +8,10 @@ use them, and the rarest one becomes the prefix.  A candidate must leave room
 for the whole window around that word (length and position), and its words
 must then equal the window's.
 
-The benchmark side is read in parts of bounded size.  Each part is one more
-step in the same narrow scan of the documents, so no document is shuffled and
-the benchmark may be of any size.
+The benchmark side is read in parts of ``PART_WINDOWS`` windows.  Each part is one
+more step in the same narrow scan of the documents, so no document is shuffled.
+Each part also adds a pass over the documents to count its words, and a table to
+the memory of every task, so this suits benchmarks of up to some million windows.
 """
 
 from __future__ import annotations
