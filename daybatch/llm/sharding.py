@@ -2,9 +2,9 @@
 
 Documents with equal texts form one node; nodes are linked by the lines and the
 passages that they share.  Passages end where the words say so, not at line
-breaks, so a change to a text leaves those around it as they were; every text is
-known by the few of them with the smallest hashes.  Nodes start in a shard given by the hash of their rarest shared line,
-so small groups start together.  In each round every
+breaks, so a change to a text leaves those around it as they were.  Nodes start in
+a shard given by the hash of the rarest line or passage that they share, so small
+groups start together.  In each round every
 node prefers the shard that holds most of its neighbours, its own weight left
 out, and moves there as far as that shard has room; where more nodes want to come
 than fit, a hash decides.  Between two shards, nodes move in one direction a round.
@@ -13,7 +13,8 @@ At the end, each shard passes on what it holds above its exact share, single
 documents without links first, so the shards' row counts differ by one at most.
 
 A shared line is one row with its weight per shard, so no pairs of documents are
-formed.  Only a text with more copies than a shard has rows is split into several
+formed.  Lines and passages that the same texts share, as those of near copies, are
+counted and kept as one.  Only a text with more copies than a shard has rows is split into several
 nodes, of which no two fit into one shard.  Texts with many copies are dealt out
 first, the largest to the emptiest shard, and the others fill up what is left.
 """
@@ -35,7 +36,6 @@ HEAVY_SHARE = 64  # nodes of more than this fraction (1/64) of a shard are place
 PART_ROWS = 20_000
 LINE_CHARS = 20  # shorter lines and passages say nothing about where a text comes from
 PASSAGE_END = r"(?<=[aty])\s+|[.!?]+\s*"  # every few words in most languages of Latin script
-PASSAGES = 8  # that a text is known by
 
 logger = logging.getLogger(__name__)
 
@@ -86,15 +86,18 @@ def _this_way(shard: Column, goal: Column, shards: int, turn: int) -> Column:
 
 
 def _wishes(nodes: DataFrame, links: DataFrame, shards: int, turn: int) -> tuple[DataFrame, float]:
-    """``nodes`` (node, home, weight, linked, shard) with the shard that each would move to, and the share of links now cut."""
+    """``nodes`` (node, home, weight, linked, shard) with the shard that each would move to, and the share of links now cut.
+
+    ``links`` (line, node, weight, rows, times) has each line's nodes, and how many lines it stands for.
+    """
     names = [f"s{s}" for s in range(shards)]
     held = links.join(nodes.select("node", "shard"), "node")
     here = [F.sum(F.when(F.col("shard") == s, F.col("weight")).otherwise(0)) for s in range(shards)]
     lines = held.groupBy("line").agg(F.sum("weight").alias("all"), *[c.alias(n) for c, n in zip(here, names, strict=True)])
     # each line has one vote, shared out over the shards of the node's neighbours; its own weight is taken off below
-    others = F.col("all") - F.col("weight")
-    shared = [F.sum(F.col(n) / others).alias(n) for n in names]
-    votes = links.join(lines, "line").groupBy("node").agg(F.sum(F.col("weight") / others).alias("own"), *shared)
+    vote = F.col("times") / (F.col("all") - F.col("weight"))
+    shared = [F.sum(F.col(n) * vote).alias(n) for n in names]
+    votes = links.join(lines, "line").groupBy("node").agg(F.sum(F.col("weight") * vote).alias("own"), *shared)
     elsewhere = [F.when(F.col("shard") == s, -1.0).otherwise(F.round(n, 6)) for s, n in enumerate(names)]
     best = F.greatest(*[F.struct(v.alias("votes"), F.lit(-s).alias("s")) for s, v in enumerate(elsewhere)])
     wish = nodes.join(votes, "node", "left").withColumn("best", best)
@@ -145,6 +148,20 @@ def _moved(wish: DataFrame, share: list[int], heavy: int, turn: int) -> DataFram
     return wish.select("node", "home", "weight", "linked", shard.alias("shard"))
 
 
+def _links(nodes: DataFrame) -> DataFrame:
+    """Every line that several nodes have, with each of them: line, node, weight, rows, times.
+
+    Of the lines that exactly the same nodes have, one stands for all ``times`` of
+    them.  ``rows`` is the weight of its nodes together.
+    """
+    pairs = nodes.select("node", "weight", F.explode("lines").alias("line"))
+    # node numbers are hashes, so two sets of one size with the same XOR are the same
+    holders = [F.count("*").alias("count"), F.sum("weight").alias("rows"), F.bit_xor("node").alias("holders")]
+    shared = pairs.groupBy("line").agg(*holders).where("count > 1")
+    kept = shared.groupBy("holders", "count", "rows").agg(F.min("line").alias("line"), F.count("*").alias("times"))
+    return pairs.join(kept.select("line", "rows", "times"), "line")
+
+
 def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     """Give every document a shard from 0 to ``shards - 1`` and a gapless slot in it.
 
@@ -154,8 +171,7 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     differ by one at most; the first shards hold the rows left over.
 
     Two texts are linked when they have a line of ``LINE_CHARS`` characters or more
-    in common, or one of the ``PASSAGES`` passages that each is known by, as near
-    copies do.  Even shards come first: linked texts, and in rare cases equal ones,
+    in common, or a passage of that length, as near copies do.  Even shards come first: linked texts, and in rare cases equal ones,
     are parted where their shard has no room left.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -163,14 +179,13 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     def hashes(parts: Column) -> Column:
         return F.transform(F.filter(parts, lambda part: F.length(part) >= LINE_CHARS), lambda part: F.xxhash64(part))
 
-    passages = F.slice(F.array_sort(F.array_distinct(hashes(F.split(text, PASSAGE_END)))), 1, PASSAGES)
     rows = reliable_checkpoint(
         documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("same"),
-            F.array_union(hashes(F.split(text, "\n")), passages).alias("lines"),
+            F.array_union(hashes(F.split(text, "\n")), hashes(F.split(text, PASSAGE_END))).alias("lines"),
         )
     )
     total = rows.count()
@@ -190,9 +205,7 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
             "lines",
         )
     )
-    pairs = nodes.select("node", "weight", F.explode("lines").alias("line"))
-    shared = pairs.groupBy("line").agg(F.count("*").alias("count"), F.sum("weight").alias("rows")).where("count > 1").drop("count")
-    links = reliable_checkpoint(pairs.join(shared, "line"))
+    links = reliable_checkpoint(_links(nodes))
     linked = links.groupBy("node").agg(F.min(F.struct("rows", "line")).alias("rarest"), F.lit(True).alias("linked"))
     large = nodes.where(F.col("weight") > heavy).select("node", "weight").collect()
     placed, room = _place_heavy(large, share)

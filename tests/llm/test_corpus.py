@@ -221,6 +221,17 @@ def test_near_copies_without_a_common_line_share_a_shard(spark):
     assert [i for i in range(0, 120, 2) if shard[i] != shard[i + 1]] == []
 
 
+def test_one_common_passage_among_many_links_two_texts(spark):
+    rows = []
+    for i in range(80):
+        own = [f"number {i} has words of its own in place {k}." for k in range(40)]
+        rows.append((i, " ".join([*own[: i % 40], f"these words are found in pair {i // 2} alone.", *own[i % 40 :]])))
+    rows += [(i, f"alone {i}") for i in range(80, 200)]
+    out = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=4).collect()
+    shard = {r["doc_id"]: r["shard"] for r in out}
+    assert [i for i in range(0, 80, 2) if shard[i] != shard[i + 1]] == []
+
+
 def test_packing_round_trip(texts_table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     out = packing.pack(texts_table, path, capacity=64).collect()
