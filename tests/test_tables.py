@@ -79,6 +79,17 @@ def test_sync_and_compaction(spark):
     assert sorted(r["value"] for r in catalog_partitions(spark, t.name).collect()) == ["A", "B", "C"]
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark):
+    t = _table(spark)
+    df = spark.range(240).select(F.col("id").alias("k"), F.lit("x").alias("v"), (F.col("id") % 12).cast("string").alias("pt"))
+    write_partitions(df.repartition(2), t, rebalance=False)
+    report = compact_partitions(spark, t.name)
+    assert set(report.before.values()) == {2} and set(report.after.values()) == {1}
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    assert spark.table(t.name).select(task).distinct().count() == 12
+    assert sorted(r["k"] for r in spark.table(t.name).collect()) == list(range(240))
+
+
 def test_ingest_rejects_incomplete_policy(spark):
     t = _table(spark, {"pt_key": "pt", "mode": "inc"})
     src = spark.createDataFrame([(1, "a")], "k bigint, v string")
