Compact partitions without shuffling their rows

Symptom: compact_partitions shuffled every row of a partition just to put its small files together.
Evidence: at 0.04 GB of input, 270 MB were shuffled; 137 MB of that came from the rewrite, the rest from writing the small files first.
Fix: each new file is written by one task that reads the small files of its partition directly; up to 100 partitions share a job.
Effect: at 1 GB of input CPU 836 -> 756 s, shuffle 2.72 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 2502 -> 2611 s, shuffle 16.42 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 800 -> 833 s, shuffle 2.72 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from daybatch.sinks import versions
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
 SMALL_FILE_BYTES = 64 * 1024 * 1024
+PARTITIONS_PER_JOB = 100  # that compaction rewrites together, as each adds a scan to the plan
 
 
 def quote_ident(name: str) -> str:
@@ -353,6 +355,14 @@ class CompactionReport:
     after: dict[str, int]
 
 
+def gathered_partitions(spark: SparkSession, table: TableRef, tasks: Mapping[str, int]) -> DataFrame:
+    """The rows of the partitions in ``tasks``, each partition read by at most that many tasks of its own."""
+    rows = table.read(spark)
+    parts = [rows.where(F.col(table.pt_key) == pt).coalesce(n) for pt, n in tasks.items()]
+    # Spark reads a union of nothing but single-task parts in one task, so it starts with a plain scan, of no partition
+    return reduce(DataFrame.union, parts, rows.where(F.col(table.pt_key) == ""))
+
+
 def compact_partitions(spark: SparkSession, name: str, target_bytes: int = SMALL_FILE_BYTES) -> CompactionReport:
     """Rewrite partitions holding more than one file under ``target_bytes`` into
     at most ``ceil(bytes / target_bytes)`` files each, rows unchanged.
@@ -361,8 +371,8 @@ def compact_partitions(spark: SparkSession, name: str, target_bytes: int = SMALL
     are found from file metadata; only they are read and replaced, by the same
     switch as a load, so readers never see a partition half rewritten.  Returns
     file counts per partition before and after.  Only per-partition counts
-    reach the driver.  Each new file is written by a task of its own, so no task
-    reads much more than ``target_bytes`` of stored rows.
+    reach the driver.  Each new file is written by a task of its own, which reads
+    the small files that go into it, so no row is shuffled.
     """
     ref = table_ref(spark, name)
     inv = partition_inventory(spark, name, target_bytes)
@@ -372,18 +382,8 @@ def compact_partitions(spark: SparkSession, name: str, target_bytes: int = SMALL
     before = {pt: s[0] for pt, s in stats.items()}
     if not chosen:
         return CompactionReport(before, dict(before))
-    # One row per chosen partition: bounded by the table's partition count, so it is
-    # broadcast; a join by shuffle would bring each whole partition into one task.
-    first = [0, *accumulate(chosen.values())]
-    targets = spark.createDataFrame(
-        [(pt, k, n) for (pt, k), n in zip(chosen.items(), first, strict=False)], f"{ref.pt_key} string, __k int, __first int"
-    )
-    stored = spark.table(name).where(F.col(ref.pt_key).isin(list(chosen)))
-    cols = [F.col(quote_ident(c)) for c in stored.columns]
-    # with the file in the hash, copies of a row from different files spread as well
-    dealt = stored.withColumn("__hash", F.xxhash64("_metadata.file_path", *cols)).join(F.broadcast(targets), ref.pt_key)
-    file_no = F.col("__first") + F.pmod(F.col("__hash"), F.col("__k")).cast("int")
-    rewritten = dealt.repartitionById(first[-1], file_no).select(*cols)
-    write_partitions(rewritten, ref, batch_dates=list(chosen), rows_per_file=0, rebalance=False)
+    for some in batched(sorted(chosen), PARTITIONS_PER_JOB):
+        gathered = gathered_partitions(spark, ref, {pt: chosen[pt] for pt in some})
+        write_partitions(gathered, ref, batch_dates=list(some), rows_per_file=0, rebalance=False)
     after_rows = partition_inventory(spark, name, target_bytes).collect()
     return CompactionReport(before, {r["pt"]: r["n_files"] for r in after_rows})

@@ -10,11 +10,13 @@ from daybatch.jobs.curated import PRODUCT_VERSION_ORDER, curated_incremental_mer
 from daybatch.jobs.raw import raw_schema
 from daybatch.jobs.storage import dedupe_partitions, written_files
 from daybatch.plans.jobs import backfill, ingest, merge_snapshot
+from daybatch.sinks import tables
 from daybatch.sinks.tables import (
     Warehouse,
     catalog_partitions,
     compact_partitions,
     create_table,
+    gathered_partitions,
     partition_inventory,
     partition_location,
     sync_partitions,
@@ -37,6 +39,10 @@ def _rows(spark, name):
     return sorted(tuple(r) for r in spark.table(name).collect())
 
 
+def _rows_with_nulls(spark, name):
+    return sorted((tuple(r) for r in spark.table(name).collect()), key=str)
+
+
 def test_dynamic_overwrite_keeps_other_days_and_empty_batch(spark):
     t = _table(spark)
     write_partitions(spark.createDataFrame([(1, "a", "20240101")], SCHEMA), t, ["20240101"])
@@ -90,6 +96,30 @@ def test_compaction_writes_each_file_in_a_task_of_its_own(spark):
     assert sorted(r["k"] for r in spark.table(t.name).collect()) == list(range(240))
 
 
+def test_compaction_gathers_files_without_a_shuffle(spark):
+    t = _table(spark)
+    df = spark.range(90).select(F.col("id").alias("k"), F.when(F.col("id") % 4 > 0, "x").alias("v"),
+                                F.when(F.col("id") < 60, "A").when(F.col("id") < 89, "it's B").otherwise("C").alias("pt"))
+    write_partitions(df.union(df).repartition(9), t, rebalance=False)
+    gathered = gathered_partitions(spark, t, {"A": 3, "it's B": 1})
+    assert "Exchange" not in gathered._jdf.queryExecution().executedPlan().toString()
+    assert gathered.rdd.getNumPartitions() <= 4
+    rows = _rows_with_nulls(spark, t.name)
+    size = {r["pt"]: r["n_bytes"] for r in partition_inventory(spark, t.name).collect()}
+    report = compact_partitions(spark, t.name, target_bytes=size["A"] // 2)
+    assert 1 < report.before["A"] and report.after["A"] <= 3
+    assert _rows_with_nulls(spark, t.name) == rows
+
+
+def test_compaction_in_several_jobs_keeps_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PARTITIONS_PER_JOB", 2)
+    t = _table(spark)
+    df = spark.range(50).select(F.col("id").alias("k"), F.lit("x").alias("v"), (F.col("id") % 5).cast("string").alias("pt"))
+    write_partitions(df.repartition(3), t, rebalance=False)
+    assert set(compact_partitions(spark, t.name).after.values()) == {1}
+    assert sorted(r["k"] for r in spark.table(t.name).collect()) == list(range(50))
+
+
 def test_ingest_rejects_incomplete_policy(spark):
     t = _table(spark, {"pt_key": "pt", "mode": "inc"})
     src = spark.createDataFrame([(1, "a")], "k bigint, v string")
