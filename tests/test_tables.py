@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybatch.jobs.curated import PRODUCT_VERSION_ORDER, curated_incremental_merge, load_spec
+from daybatch.jobs import storage
 from daybatch.jobs.raw import raw_schema
 from daybatch.jobs.storage import dedupe_partitions, written_files
 from daybatch.plans.jobs import backfill, ingest, merge_snapshot
@@ -212,3 +213,33 @@ def test_only_partitions_with_copies_are_rewritten(spark):
     assert partition_location(spark, table, "20240102") == before["20240102"]
     assert partition_location(spark, table, "20240101") != before["20240101"]
     assert dedupe_partitions(spark, table.name, ["k", "v"], ["loaded"]) == []
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    rows = spark.range(20).selectExpr("id % 15 AS k", "id AS loaded", "'A' AS pt")
+    row_hash = F.xxhash64("k").alias("row_hash")
+    repeated = F.broadcast(rows.groupBy(row_hash).count().where("count > 1").select("row_hash"))
+    out = storage.first_copies(rows, row_hash, repeated, "pt", ["k"], ["loaded"])
+    single, several = (out._jdf.queryExecution().executedPlan().initialPlan().children().apply(i).toString() for i in (0, 1))
+    assert "LeftAnti" in single and "Exchange hashpartitioning(pt" not in single and "SortMergeJoin" not in single
+    assert "LeftSemi" in several and "Exchange hashpartitioning" in several
+    assert sorted(map(tuple, out.collect())) == [(k, k, "A") for k in range(15)]
+
+
+@pytest.mark.parametrize("most", [1, 5, 1000])
+def test_copies_are_removed_whatever_their_number(spark, monkeypatch, most):
+    monkeypatch.setattr(storage, "HASHES_PER_JOB", most)
+    wh = Warehouse(spark)
+    wh.ensure_database("raw.many")
+    table = create_table(spark, wh.table_id("raw.many"), SCHEMA, wh.location("raw.many"))
+    keys = [None, *range(10)]
+    rows = [(k, "second", pt) for k in keys for pt in "1234"]
+    again = [(k, "first", pt) for k in keys[:3] for pt in "123"]
+    write_partitions(spark.createDataFrame(rows + again + again, SCHEMA), table)
+    assert dedupe_partitions(spark, table.name, ["k"], ["v"]) == ["1", "2", "3"]
+    assert _rows_with_nulls(spark, table.name) == sorted(again + [r for r in rows if (r[0], "first", r[2]) not in again], key=str)
+
+
+def test_partitions_share_a_job_up_to_its_size():
+    assert storage.jobs_of_partitions({"c": 9, "a": 1, "b": 2, "d": 1, "e": 3}, 3) == [["a", "b"], ["c"], ["d"], ["e"]]
+    assert storage.jobs_of_partitions({}, 3) == []
