@@ -148,17 +148,24 @@ def _moved(wish: DataFrame, share: list[int], heavy: int, turn: int) -> DataFram
     return wish.select("node", "home", "weight", "linked", shard.alias("shard"))
 
 
+def _shared(pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (line, node, weight) whose line several nodes have."""
+    nodes = F.count("*").over(Window.partitionBy("line"))
+    return pairs.withColumn("nodes", nodes).where("nodes > 1").drop("nodes")
+
+
 def _links(nodes: DataFrame) -> DataFrame:
     """Every line that several nodes have, with each of them: line, node, weight, rows, times.
 
     Of the lines that exactly the same nodes have, one stands for all ``times`` of
     them.  ``rows`` is the weight of its nodes together.
     """
-    pairs = nodes.select("node", "weight", F.explode("lines").alias("line"))
+    # most lines have one node only, so all later steps have little to move
+    pairs = reliable_checkpoint(_shared(nodes.select("node", "weight", F.explode("lines").alias("line"))))
     # node numbers are hashes, so two sets of one size with the same XOR are the same
     holders = [F.count("*").alias("count"), F.sum("weight").alias("rows"), F.bit_xor("node").alias("holders")]
-    shared = pairs.groupBy("line").agg(*holders).where("count > 1")
-    kept = shared.groupBy("holders", "count", "rows").agg(F.min("line").alias("line"), F.count("*").alias("times"))
+    lines = pairs.groupBy("line").agg(*holders)
+    kept = lines.groupBy("holders", "count", "rows").agg(F.min("line").alias("line"), F.count("*").alias("times"))
     return pairs.join(kept.select("line", "rows", "times"), "line")
 
 

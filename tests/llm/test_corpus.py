@@ -232,6 +232,21 @@ def test_one_common_passage_among_many_links_two_texts(spark):
     assert [i for i in range(0, 80, 2) if shard[i] != shard[i + 1]] == []
 
 
+def test_links_hold_each_set_of_nodes_once(spark):
+    # node 4 shares nothing, and nodes 5 and 6 have no lines
+    lines = {1: [10, 11, 12, 20], 2: [10, 11, 12, 20, 30], 3: [20, 31], 4: [32], 5: [], 6: None}
+    nodes = spark.createDataFrame([(n, 10 * n, found) for n, found in lines.items()], "node bigint, weight bigint, lines array<bigint>")
+    links = sharding._links(nodes).select("line", "node", "weight", "rows", "times").collect()
+    assert sorted(map(tuple, links)) == [(10, 1, 10, 30, 3), (10, 2, 20, 30, 3), (20, 1, 10, 60, 1), (20, 2, 20, 60, 1), (20, 3, 30, 60, 1)]
+
+
+def test_lines_of_single_nodes_are_shuffled_once(spark):
+    pairs = spark.createDataFrame([(7, 1, 1), (7, 2, 1), (8, 1, 1), (9, 2, 5)], "line bigint, node bigint, weight bigint")
+    shared = sharding._shared(pairs)
+    assert shared._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, shared.collect())) == [(7, 1, 1), (7, 2, 1)]
+
+
 def test_packing_round_trip(texts_table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     out = packing.pack(texts_table, path, capacity=64).collect()
